@@ -31,6 +31,8 @@ _READ_OPTIONS = {
 
 _WRITE_OPTIONS = {
     "header": "true",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "quote": '"',
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
@@ -67,7 +69,8 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite", compression: st
 
     Fields holding the delimiter, quotes or line breaks are quoted with inner
     quotes doubled; white space is never trimmed; null is an empty field while
-    empty text is written as ``""``.  ``append`` keeps earlier parts.
+    empty text is written as ``""``; timestamps keep their microseconds.
+    ``append`` keeps earlier parts.
     """
     writer = df.write.mode(normalize_mode(mode)).options(**_WRITE_OPTIONS)
     if compression:

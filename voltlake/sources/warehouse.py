@@ -73,7 +73,7 @@ class Warehouse:
         return db
 
     def exists(self, layer: str, entity: str) -> bool:
-        return self.spark.catalog.tableExists(entity, self.database(layer))
+        return self.spark.catalog.tableExists(f"{self.database(layer)}.{entity}")
 
     def write(
         self,
