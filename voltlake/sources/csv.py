@@ -2,7 +2,8 @@
 
 All readers use ``"`` as both quote and escape character, so doubled quotes
 inside quoted fields read back exactly, and keep leading and trailing white
-space.  Typed reads bind columns by header name (``enforceSchema=False``):
+space.  An empty field is null while a quoted empty field is empty text, the
+way the writer emits them.  Typed reads bind columns by header name (``enforceSchema=False``):
 a file whose header names or order differ from the schema fails the load.
 Compression is recognised from the file ending (``.csv.gz``).  Rows are never
 split across lines, so plain CSV files stay splittable between tasks.
@@ -20,8 +21,13 @@ from voltlake.sources.warehouse import Warehouse, normalize_mode
 
 log = logging.getLogger(__name__)
 
+# An unquoted empty field reads as null and a quoted empty field ("") as empty
+# text: the null marker is set to a character that never occurs in the data.
+NULL_MARKER = "\u0000"
+
 _READ_OPTIONS = {
     "header": "true",
+    "nullValue": NULL_MARKER,
     "quote": '"',
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
