@@ -96,3 +96,11 @@ def test_late_rule_and_delay(spark):
     out = df.select(derive.is_late(F.col("r"), F.col("d")), derive.late_delay_hours(F.col("r"), F.col("d"))).collect()
     assert [r[0] for r in out] == [False, True]
     assert out[0][1] == 168.0
+
+
+def test_peak_demand_and_renewable_output(spark):
+    df = spark.createDataFrame([(300.0, 1.5, 0.25)], "kwh double, f double, s double")
+    row = df.select(derive.peak_demand(F.col("kwh"), F.col("f")), derive.renewable_output(F.col("kwh"), F.col("s"))).collect()[0]
+    assert tuple(row) == (15.0, 75.0)
+    back = df.select(derive.peak_factor(derive.peak_demand(F.col("kwh"), F.col("f")), F.col("kwh"))).collect()[0][0]
+    assert back == pytest.approx(1.5)

@@ -118,6 +118,16 @@ def peak_factor(peak_kw: Column, kwh: Column) -> Column:
     return F.try_divide(peak_kw, kwh / F.lit(30.0))
 
 
+def peak_demand(kwh: Column, factor: Column) -> Column:
+    """Peak demand (kW) as average daily energy (kWh / 30) times a peaking factor."""
+    return kwh / F.lit(30.0) * factor
+
+
+def renewable_output(load_mw: Column, share: Column) -> Column:
+    """Renewable generation as a share of load."""
+    return load_mw * share
+
+
 def round_half_even(x: Column, decimals: int) -> Column:
     """Round in double precision with halves to even: rint(x * 10^d) / 10^d.
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from voltlake.functions.derive import is_late, late_delay_hours
 from voltlake.operators.cleanse import dedup_exact, distinct_projection, present
+from voltlake.operators.relate import bounded_broadcast
 from voltlake.sources.tables import load
 
 OPEN = "OPEN"
@@ -472,3 +473,44 @@ def tariff_percentiles(meters: DataFrame, accuracy: int = 10000) -> DataFrame:
 def tariff_consumption_percentiles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Approximate energy percentiles per tariff code."""
     return tariff_percentiles(load(spark, source_dir, "meter_readings"))
+
+
+def reading_gaps(meters: DataFrame) -> DataFrame:
+    """Per meter: first and last reading date, billing cycles reported, cycles
+    expected between them on the table's own cycle calendar, and the missing
+    cycles.
+
+    The calendar is the distinct reading dates, one row per cycle (at most one
+    per calendar day, so numbering them in one ordered window is cheap), and
+    is broadcast after counting; each meter's distinct dates join it and are
+    aggregated, so a hot meter is reduced before any shuffle.
+    """
+    dated = meters.where(F.col("reading_date").isNotNull() & F.col("meter_id").isNotNull())
+    dates = dated.select("reading_date").distinct()
+    calendar = dates.select("reading_date", F.row_number().over(Window.orderBy("reading_date")).alias("_cycle"))
+    cycles = calendar.count()
+    pairs = dated.select("meter_id", "reading_date").distinct()
+    per_meter = pairs.join(bounded_broadcast(calendar, cycles), "reading_date").groupBy("meter_id").agg(
+        F.min("reading_date").alias("first_reading_date"),
+        F.max("reading_date").alias("last_reading_date"),
+        F.count(F.lit(1)).alias("cycles_reported"),
+        (F.max("_cycle") - F.min("_cycle") + 1).alias("cycles_expected"),
+    )
+    return per_meter.withColumn("missing_cycles", F.col("cycles_expected") - F.col("cycles_reported"))
+
+
+def meter_reading_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Billing cycles each telemetry meter skipped between its first and last reading."""
+    return reading_gaps(load(spark, source_dir, "meter_readings"))
+
+
+METER_READING_GAPS_SQL = """
+WITH dated AS (SELECT * FROM meter_readings WHERE reading_date IS NOT NULL AND meter_id IS NOT NULL),
+cal AS (SELECT reading_date, row_number() OVER (ORDER BY reading_date) AS idx
+        FROM (SELECT DISTINCT reading_date FROM dated)),
+md AS (SELECT DISTINCT meter_id, reading_date FROM dated)
+SELECT meter_id, min(reading_date) AS first_reading_date, max(reading_date) AS last_reading_date,
+       count(*) AS cycles_reported, max(idx) - min(idx) + 1 AS cycles_expected,
+       max(idx) - min(idx) + 1 - count(*) AS missing_cycles
+FROM md JOIN cal USING (reading_date) GROUP BY meter_id
+"""
