@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltlake.operators.cleanse import col, missing, present, quote
+from voltlake.operators.relate import dense_index
 
 
 def table_shape(df: DataFrame, table_name: str | None = None) -> DataFrame:
@@ -100,8 +101,9 @@ def value_counts(df: DataFrame, column: str, dropna: bool = True, rank: bool = T
 
     Values compare exactly.  With ``dropna`` missing values are left out;
     otherwise they form one null group (NaN folded into null).  ``rank`` orders
-    by count descending then value ascending, from 1; the ranking window runs
-    over the grouped result, one row per distinct value.
+    by count descending then value ascending, from 1, numbering the grouped
+    result with :func:`dense_index`, so a column with very many distinct values
+    is never ranked in a single task.
     """
     value = present(df, column).alias("value")
     base = df.select(value)
@@ -109,8 +111,8 @@ def value_counts(df: DataFrame, column: str, dropna: bool = True, rank: bool = T
         base = base.where(F.col("value").isNotNull())
     counts = base.groupBy("value").agg(F.count(F.lit(1)).alias("count"))
     if rank:
-        w = Window.orderBy(F.col("count").desc(), F.col("value").asc_nulls_first())
-        counts = counts.withColumn("rank", F.row_number().over(w).cast("int"))
+        ranked = dense_index(counts, [F.col("count").desc(), F.col("value").asc_nulls_first()], "rank", 1)
+        counts = ranked.withColumn("rank", F.col("rank").cast("int"))
     return counts
 
 

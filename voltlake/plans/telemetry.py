@@ -193,9 +193,12 @@ def frequency_anomalies(grid: DataFrame, threshold: float = 4.0) -> DataFrame:
 
     Per-substation statistics are a partial aggregation; they are joined back
     by substation id, one small row per substation, so the planner can
-    broadcast them at run time or split a hot substation's rows.
+    broadcast them at run time or split a hot substation's rows.  Both sides
+    read the same deduplicated rows (the outlier test is null-tolerant, so no
+    extra filter is inferred below the deduplication), which lets Spark reuse
+    that shuffle instead of repeating it.
     """
-    g = dedup_exact(grid)
+    g = dedup_exact(grid).select("substation_id", "reading_date", "received_at", "grid_frequency_hz")
     stats = g.groupBy("substation_id").agg(
         F.count(F.lit(1)).alias("_n"),
         F.avg("grid_frequency_hz").alias("_mean"),
@@ -203,10 +206,9 @@ def frequency_anomalies(grid: DataFrame, threshold: float = 4.0) -> DataFrame:
     ).where((F.col("_n") >= 2) & (F.col("_sd") > 0))
     z = (F.col("grid_frequency_hz") - F.col("_mean")) / F.col("_sd")
     return (
-        g.select("substation_id", "reading_date", "received_at", "grid_frequency_hz")
-        .join(stats, "substation_id")
+        g.join(stats, "substation_id")
         .select("substation_id", "reading_date", "received_at", "grid_frequency_hz", z.alias("z"))
-        .where(F.abs(F.col("z")) > threshold)
+        .where(F.coalesce(F.abs(F.col("z")), F.lit(0.0)) > threshold)
     )
 
 
