@@ -28,16 +28,22 @@ def orphans(
     """Distinct (relation, child_key, fk_value) whose non-null ``fk`` has no parent.
 
     ``child_key`` is the child's first column.  Matching is exact; a null
-    foreign key is not an orphan.  The parent side is reduced to its distinct
-    keys before the anti join.
+    foreign key is not an orphan.  The distinct foreign-key values are
+    anti-joined with the distinct parent keys first (partial aggregation
+    collapses a foreign key shared by many children), and only then are the
+    children holding an orphan value fetched by a semi join.  The orphan
+    values are materialised before that join, so adaptive execution sees
+    their real size and broadcasts them when small; otherwise the join is
+    shuffled, with any skewed child partition split.
     """
     rows = child.where(col(fk).isNotNull())
     if where is not None:
         rows = rows.where(where)
-    keys = parent.select(col(parent_key).alias("_pk")).distinct()
+    rows = rows.select(col(child.columns[0]).alias("child_key"), col(fk).alias("fk_value"))
+    keys = parent.select(col(parent_key).alias("fk_value")).distinct()
+    missing = rows.select("fk_value").distinct().join(keys, "fk_value", "left_anti")
     return (
-        rows.select(col(child.columns[0]).alias("child_key"), col(fk).alias("fk_value"))
-        .join(keys, F.col("fk_value") == F.col("_pk"), "left_anti")
+        rows.join(missing, "fk_value", "left_semi")
         .distinct()
         .select(F.lit(relation).alias("relation"), "child_key", "fk_value")
     )
