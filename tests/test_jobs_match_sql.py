@@ -25,6 +25,7 @@ JOBS = [
     (telemetry.top_consuming_meters, telemetry.TOP_CONSUMING_METERS_SQL),
     (telemetry.late_reading_report, telemetry.LATE_READING_REPORT_SQL),
     (telemetry.meter_reading_gaps, telemetry.METER_READING_GAPS_SQL),
+    (telemetry.meter_cycle_features, telemetry.METER_CYCLE_FEATURES_SQL),
     (assets.latest_meter_snapshot, assets.LATEST_METER_SNAPSHOT_SQL),
     (assets.meter_install_cohorts, assets.METER_INSTALL_COHORTS_SQL),
     (assets.head_end_protocol_mix, assets.HEAD_END_PROTOCOL_MIX_SQL),

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from voltlake.functions.derive import is_late, late_delay_hours
+from voltlake.functions.derive import is_late, late_delay_hours, peak_factor
 from voltlake.operators.cleanse import dedup_exact, distinct_projection, present
 from voltlake.operators.relate import bounded_broadcast
 from voltlake.sources.tables import load
@@ -516,3 +516,47 @@ SELECT meter_id, min(reading_date) AS first_reading_date, max(reading_date) AS l
        max(idx) - min(idx) + 1 - count(*) AS missing_cycles
 FROM md JOIN cal USING (reading_date) GROUP BY meter_id
 """
+
+
+def cycle_features(meters: DataFrame, grace_days: int = 7) -> DataFrame:
+    """One feature row per (meter_id, reading_date) over distinct readings.
+
+    Energy and reactive energy totals, mean power factor (NaN ignored), the
+    highest peak demand, mean peak factor, mean temperature, the tariff code
+    normalised for case and spaces (the smallest when a cycle has several),
+    and counts of late and tamper-flagged readings.  All partial aggregates.
+    """
+    m = dedup_exact(meters)
+    late = is_late(F.col("received_at"), F.col("reading_date"), grace_days)
+    return m.groupBy("meter_id", "reading_date").agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.sum("active_power_kwh").alias("total_kwh"),
+        F.sum("reactive_power_kvarh").alias("total_kvarh"),
+        F.avg(present(m, "power_factor")).alias("avg_power_factor"),
+        F.max("peak_demand_kw").alias("max_peak_kw"),
+        F.avg(peak_factor(F.col("peak_demand_kw"), F.col("active_power_kwh"))).alias("avg_peak_factor"),
+        F.avg(present(m, "temperature_c")).alias("avg_temperature_c"),
+        F.min(F.upper(F.trim("tariff_rate_code"))).alias("tariff_code"),
+        F.count_if(late).alias("late_readings"),
+        F.count_if(F.col("tamper_alert") == 1).alias("tamper_readings"),
+    )
+
+
+def meter_cycle_features(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per-meter, per-billing-cycle feature table for analysis and model training."""
+    return cycle_features(load(spark, source_dir, "meter_readings"))
+
+
+METER_CYCLE_FEATURES_SQL = """
+WITH m AS (SELECT DISTINCT * FROM meter_readings)
+SELECT meter_id, reading_date, count(*) AS readings,
+       sum(active_power_kwh) AS total_kwh, sum(reactive_power_kvarh) AS total_kvarh,
+       avg(power_factor) FILTER (WHERE NOT isnan(power_factor)) AS avg_power_factor,
+       max(peak_demand_kw) AS max_peak_kw,
+       avg(CASE WHEN active_power_kwh = 0 THEN NULL ELSE peak_demand_kw / (active_power_kwh / 30.0) END) AS avg_peak_factor,
+       avg(temperature_c) FILTER (WHERE NOT isnan(temperature_c)) AS avg_temperature_c,
+       min(upper(trim(tariff_rate_code))) AS tariff_code,
+       count(*) FILTER (WHERE received_at > CAST(reading_date AS TIMESTAMP) + INTERVAL 7 DAY) AS late_readings,
+       count(*) FILTER (WHERE tamper_alert = 1) AS tamper_readings
+FROM m GROUP BY meter_id, reading_date
+"""
