@@ -489,7 +489,9 @@ def reading_gaps(meters: DataFrame) -> DataFrame:
     """
     dated = meters.where(F.col("reading_date").isNotNull() & F.col("meter_id").isNotNull())
     dates = dated.select("reading_date").distinct()
-    calendar = dates.select("reading_date", F.row_number().over(Window.orderBy("reading_date")).alias("_cycle"))
+    calendar = dates.select(
+        "reading_date", F.row_number().over(Window.orderBy("reading_date")).cast("bigint").alias("_cycle")
+    )
     cycles = calendar.count()
     pairs = dated.select("meter_id", "reading_date").distinct()
     per_meter = pairs.join(bounded_broadcast(calendar, cycles), "reading_date").groupBy("meter_id").agg(
