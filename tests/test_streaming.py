@@ -78,6 +78,9 @@ def test_daily_energy_matches_batch_and_counts_late(spark, workdir):
     assert got == {("SUB-1", "2024-01-01"): (2, 15.0), ("SUB-1", "2024-02-01"): (2, 15.0)}
     late = {str(r["reading_date"]): r["late_rows"] for r in streams.current_late_counts(spark, wh).collect()}
     assert late == {"2024-01-01": 1}
+    closed = [(r["substation_id"], str(r["reading_date"]), r["meter_rows"], r["total_kwh"])
+              for r in streams.closed_daily_energy(wh).collect()]
+    assert closed == [("SUB-1", "2024-01-01", 2, 15.0)]
 
 
 def test_stream_bronze_on_delivered_tables(spark, workdir):
