@@ -96,3 +96,24 @@ def test_layers_are_separate(spark):
     assert wh.location("bronze") != wh.location("silver")
     assert wh.properties("bronze", "e")["format-version"] == "2"
     assert wh.read("bronze", "e").select(F.sum("x")).collect()[0][0] == 1
+
+
+def test_bucketed_tables_join_without_shuffle(spark):
+    import contextlib
+    import io
+
+    wh = Warehouse.for_run(spark, "buckettest")
+    left = spark.range(0, 1000).selectExpr("format_string('M%04d', id) AS meter_id", "id AS v")
+    right = spark.range(0, 1000).selectExpr("format_string('M%04d', id) AS meter_id", "id * 2 AS w")
+    wh.write(left, "silver", "a", bucket_by=(4, ["meter_id"]))
+    wh.write(right, "silver", "b", bucket_by=(4, ["meter_id"]))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = wh.read("silver", "a").join(wh.read("silver", "b"), "meter_id")
+        out = io.StringIO()
+        with contextlib.redirect_stdout(out):
+            joined.explain()
+        assert joined.count() == 1000
+        assert "Exchange" not in out.getvalue()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

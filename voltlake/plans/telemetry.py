@@ -312,7 +312,7 @@ def metered_vs_substation(grid: DataFrame, meters: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("grid_rows"),
         F.avg("active_load_mw").alias("grid_avg_load_mw"),
     )
-    m = dedup_exact(meters.select(*meters.columns)).groupBy(*TUPLE).agg(
+    m = dedup_exact(meters).groupBy(*TUPLE).agg(
         F.count(F.lit(1)).alias("meter_rows"),
         F.sum("active_power_kwh").alias("meter_total_kwh"),
     )

@@ -83,12 +83,17 @@ class Warehouse:
         mode: str = "overwrite",
         properties: dict[str, str] | None = None,
         partition_by: list[str] | None = None,
+        bucket_by: tuple[int, list[str]] | None = None,
     ) -> str:
         """Store ``df`` as ``layer``/``entity``; returns the qualified table name.
 
         ``overwrite`` creates the table or replaces its rows and schema.
         ``append`` adds rows, matched to the table's columns by name, and
         fails if the table does not exist rather than creating it.
+        ``partition_by`` lays files out by column values (for partition
+        pruning); ``bucket_by=(n, columns)`` hashes rows into ``n`` sorted
+        buckets, so later joins and aggregations on those columns between
+        tables bucketed the same way need no shuffle.
         """
         m = normalize_mode(mode)
         self.ensure_layer(layer)
@@ -98,6 +103,9 @@ class Warehouse:
         writer = df.write.format(self.table_format).mode(m)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
+        if bucket_by:
+            buckets, columns = bucket_by
+            writer = writer.bucketBy(buckets, *columns).sortBy(*columns)
         writer.saveAsTable(name)
         if properties:
             props = ", ".join(f"'{k}' = '{v}'" for k, v in properties.items())
