@@ -114,3 +114,14 @@ def test_missing_counts_nan_only_in_float_columns(spark):
     row = df.select(F.count_if(cleanse.missing(df, "x")), F.count_if(cleanse.missing(df, "s"))).collect()[0]
     assert tuple(row) == (2, 1)
     assert math.isnan(df.collect()[0]["x"])
+
+
+def test_measures_skip_deduplication_on_distinct_input(spark):
+    from tests.conftest import scale_dir
+    from voltlake.plans import telemetry
+    from voltlake.sources.tables import load
+
+    grid = load(spark, scale_dir("sf0.001"), "grid_readings")
+    once = telemetry.substation_day_load(grid)
+    silver = telemetry.substation_day_load(grid.distinct(), deduplicated=True)
+    assert once.exceptAll(silver).count() == 0 and silver.exceptAll(once).count() == 0

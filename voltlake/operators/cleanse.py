@@ -54,6 +54,12 @@ def dedup_exact(df: DataFrame) -> DataFrame:
     return df.dropDuplicates()
 
 
+def distinct_rows(df: DataFrame, already_distinct: bool = False) -> DataFrame:
+    """``df`` with exact repeats dropped, unless the caller states its rows are
+    already distinct (a silver table deduplicated once), which saves a shuffle."""
+    return df if already_distinct else dedup_exact(df)
+
+
 def dedup_by_key(df: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
     """Keep one arbitrary row per key; no keys means exact deduplication."""
     if not keys:

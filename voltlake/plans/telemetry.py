@@ -8,6 +8,9 @@ then reaches the Parquet scan so far fewer rows are shuffled.  Every
 grouped measure is algebraic (count, sum, min, max, mean, co-moments,
 sketches), so Spark aggregates partially in each task before the shuffle and
 a hot meter or substation never lands whole in one task.
+
+Each measure takes ``deduplicated=True`` when its input is already a table of
+distinct rows (a silver table deduplicated once), skipping the repeat shuffle.
 """
 
 from __future__ import annotations
@@ -16,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from voltlake.functions.derive import is_late, late_delay_hours, peak_factor
-from voltlake.operators.cleanse import dedup_exact, distinct_projection, present
+from voltlake.operators.cleanse import distinct_projection, distinct_rows, present
 from voltlake.operators.relate import bounded_broadcast
 from voltlake.sources.tables import load
 
@@ -29,10 +32,10 @@ def _both_known(a: str, b: str):
 
 # ---------------------------------------------------------------- substations
 
-def substation_day_load(grid: DataFrame) -> DataFrame:
+def substation_day_load(grid: DataFrame, deduplicated: bool = False) -> DataFrame:
     """Per (substation_id, reading_date): load level and peak, renewable share,
     weakest stability and breaker openings, over distinct rows."""
-    g = dedup_exact(grid)
+    g = distinct_rows(grid, deduplicated)
     both = _both_known("active_load_mw", "renewable_generation_mw")
     return g.groupBy("substation_id", "reading_date").agg(
         F.count(F.lit(1)).alias("row_count"),
@@ -67,9 +70,9 @@ FROM g GROUP BY substation_id, reading_date
 """
 
 
-def country_day_prices(grid: DataFrame) -> DataFrame:
+def country_day_prices(grid: DataFrame, deduplicated: bool = False) -> DataFrame:
     """Per (country, reading_date): total load, load-weighted and plain mean price."""
-    g = dedup_exact(grid)
+    g = distinct_rows(grid, deduplicated)
     has_load = F.col("active_load_mw").isNotNull()
     price = F.col("locational_marginal_price_mwh")
     return g.groupBy("country", "reading_date").agg(
@@ -98,9 +101,9 @@ FROM g GROUP BY country, reading_date
 """
 
 
-def negative_prices(grid: DataFrame) -> DataFrame:
+def negative_prices(grid: DataFrame, deduplicated: bool = False) -> DataFrame:
     """(country, reading_date) groups with negative prices: rows, lowest price, substations."""
-    neg = dedup_exact(grid.where(F.col("locational_marginal_price_mwh") < 0))
+    neg = distinct_rows(grid.where(F.col("locational_marginal_price_mwh") < 0), deduplicated)
     return neg.groupBy("country", "reading_date").agg(
         F.count(F.lit(1)).alias("negative_rows"),
         F.min("locational_marginal_price_mwh").alias("min_price"),
@@ -122,9 +125,9 @@ FROM g GROUP BY country, reading_date
 """
 
 
-def breaker_openings(grid: DataFrame) -> DataFrame:
+def breaker_openings(grid: DataFrame, deduplicated: bool = False) -> DataFrame:
     """Per substation with an open-breaker report: how many, first and last date."""
-    opened = dedup_exact(grid.where(F.col("breaker_status") == OPEN))
+    opened = distinct_rows(grid.where(F.col("breaker_status") == OPEN), deduplicated)
     return opened.groupBy("substation_id").agg(
         F.count(F.lit(1)).alias("open_rows"),
         F.min("reading_date").alias("first_open_date"),
@@ -145,9 +148,9 @@ FROM g GROUP BY substation_id
 """
 
 
-def country_day_renewables(grid: DataFrame) -> DataFrame:
+def country_day_renewables(grid: DataFrame, deduplicated: bool = False) -> DataFrame:
     """Per (country, reading_date): renewable share of load over rows with both known."""
-    g = dedup_exact(grid)
+    g = distinct_rows(grid, deduplicated)
     both = _both_known("active_load_mw", "renewable_generation_mw")
     load_mw = F.sum(F.when(both, F.col("active_load_mw")))
     renew_mw = F.sum(F.when(both, F.col("renewable_generation_mw")))
@@ -187,7 +190,7 @@ SELECT DISTINCT substation_id, country, city, reading_date FROM grid_readings
 """
 
 
-def frequency_anomalies(grid: DataFrame, threshold: float = 4.0) -> DataFrame:
+def frequency_anomalies(grid: DataFrame, threshold: float = 4.0, deduplicated: bool = False) -> DataFrame:
     """Distinct rows whose frequency lies more than ``threshold`` sample standard
     deviations from their substation's mean.
 
@@ -198,7 +201,7 @@ def frequency_anomalies(grid: DataFrame, threshold: float = 4.0) -> DataFrame:
     extra filter is inferred below the deduplication), which lets Spark reuse
     that shuffle instead of repeating it.
     """
-    g = dedup_exact(grid).select("substation_id", "reading_date", "received_at", "grid_frequency_hz")
+    g = distinct_rows(grid, deduplicated).select("substation_id", "reading_date", "received_at", "grid_frequency_hz")
     stats = g.groupBy("substation_id").agg(
         F.count(F.lit(1)).alias("_n"),
         F.avg("grid_frequency_hz").alias("_mean"),
@@ -228,9 +231,9 @@ SELECT * FROM z WHERE abs(z) > 4
 """
 
 
-def price_load_fit(grid: DataFrame) -> DataFrame:
+def price_load_fit(grid: DataFrame, deduplicated: bool = False) -> DataFrame:
     """Per country: ordinary least-squares line price = intercept + slope * load."""
-    g = dedup_exact(grid).where(F.col("active_load_mw").isNotNull())
+    g = distinct_rows(grid, deduplicated).where(F.col("active_load_mw").isNotNull())
     x, y = F.col("active_load_mw"), F.col("locational_marginal_price_mwh")
     fit = g.groupBy("country").agg(
         F.count(F.lit(1)).alias("n"),
@@ -273,9 +276,9 @@ FROM f
 
 # --------------------------------------------------------------------- meters
 
-def meter_month_consumption(meters: DataFrame) -> DataFrame:
+def meter_month_consumption(meters: DataFrame, deduplicated: bool = False) -> DataFrame:
     """Per (meter_id, calendar month): distinct readings, energy, peak, mean power factor."""
-    m = dedup_exact(meters)
+    m = distinct_rows(meters, deduplicated)
     return m.groupBy("meter_id", F.trunc("reading_date", "month").alias("month")).agg(
         F.count(F.lit(1)).alias("readings"),
         F.sum("active_power_kwh").alias("total_kwh"),
@@ -301,18 +304,18 @@ FROM m GROUP BY ALL
 TUPLE = ["substation_id", "country", "city", "reading_date"]
 
 
-def metered_vs_substation(grid: DataFrame, meters: DataFrame) -> DataFrame:
+def metered_vs_substation(grid: DataFrame, meters: DataFrame, deduplicated: bool = False) -> DataFrame:
     """Each distinct grid (substation, country, city, date): substation load beside
     metered energy with the same four values.
 
     Both sides are aggregated to one row per tuple before the join, so the
     join is one-to-one and neither side's count multiplies the other.
     """
-    g = dedup_exact(grid).groupBy(*TUPLE).agg(
+    g = distinct_rows(grid, deduplicated).groupBy(*TUPLE).agg(
         F.count(F.lit(1)).alias("grid_rows"),
         F.avg("active_load_mw").alias("grid_avg_load_mw"),
     )
-    m = dedup_exact(meters).groupBy(*TUPLE).agg(
+    m = distinct_rows(meters, deduplicated).groupBy(*TUPLE).agg(
         F.count(F.lit(1)).alias("meter_rows"),
         F.sum("active_power_kwh").alias("meter_total_kwh"),
     )
@@ -345,10 +348,10 @@ FROM g LEFT JOIN m USING (substation_id, country, city, reading_date)
 """
 
 
-def tamper_summary(meters: DataFrame) -> DataFrame:
+def tamper_summary(meters: DataFrame, deduplicated: bool = False) -> DataFrame:
     """Per meter with a tamper alert: alert rows, first and last alert date,
     energy on alert rows, and all distinct rows of the meter."""
-    m = dedup_exact(meters)
+    m = distinct_rows(meters, deduplicated)
     alert = F.col("tamper_alert") == 1
     return (
         m.groupBy("meter_id")
@@ -380,13 +383,13 @@ FROM m GROUP BY meter_id HAVING count(*) FILTER (WHERE tamper_alert = 1) > 0
 """
 
 
-def top_meters(meters: DataFrame, n: int = 100) -> DataFrame:
+def top_meters(meters: DataFrame, n: int = 100, deduplicated: bool = False) -> DataFrame:
     """The ``n`` meters with the most energy (ties by meter_id), ranked from 1.
 
     The per-meter sums are a partial aggregation; the top ``n`` is a
     distributed take-ordered, and the rank window runs over ``n`` rows only.
     """
-    totals = dedup_exact(meters).groupBy("meter_id").agg(F.sum("active_power_kwh").alias("total_kwh"))
+    totals = distinct_rows(meters, deduplicated).groupBy("meter_id").agg(F.sum("active_power_kwh").alias("total_kwh"))
     order = [F.col("total_kwh").desc_nulls_last(), F.col("meter_id").asc()]
     top = totals.orderBy(*order).limit(n)
     return top.select(
@@ -407,9 +410,9 @@ FROM t QUALIFY rank <= 100
 """
 
 
-def late_readings_by_date(meters: DataFrame, grace_days: int = 7) -> DataFrame:
+def late_readings_by_date(meters: DataFrame, grace_days: int = 7, deduplicated: bool = False) -> DataFrame:
     """Per reading_date: distinct rows, late rows, late share and greatest delay in hours."""
-    m = dedup_exact(meters)
+    m = distinct_rows(meters, deduplicated)
     late = is_late(F.col("received_at"), F.col("reading_date"), grace_days)
     rows = F.count(F.lit(1))
     late_rows = F.count_if(late)
@@ -455,13 +458,13 @@ def approx_distinct_meters_per_substation(spark: SparkSession, source_dir: str)
     return distinct_meters_per_substation(load(spark, source_dir, "meter_readings"))
 
 
-def tariff_percentiles(meters: DataFrame, accuracy: int = 10000) -> DataFrame:
+def tariff_percentiles(meters: DataFrame, accuracy: int = 10000, deduplicated: bool = False) -> DataFrame:
     """Per non-null tariff code: distinct readings and approximate p50, p90, p99 of energy.
 
     ``percentile_approx`` keeps a bounded quantile summary per group, with rank
     error at most n / accuracy.
     """
-    m = dedup_exact(meters.where(F.col("tariff_rate_code").isNotNull()))
+    m = distinct_rows(meters.where(F.col("tariff_rate_code").isNotNull()), deduplicated)
     q = F.percentile_approx(present(m, "active_power_kwh"), [0.5, 0.9, 0.99], accuracy)
     return m.groupBy("tariff_rate_code").agg(F.count(F.lit(1)).alias("readings"), q.alias("_q")).select(
         "tariff_rate_code",
@@ -520,7 +523,7 @@ FROM md JOIN cal USING (reading_date) GROUP BY meter_id
 """
 
 
-def cycle_features(meters: DataFrame, grace_days: int = 7) -> DataFrame:
+def cycle_features(meters: DataFrame, grace_days: int = 7, deduplicated: bool = False) -> DataFrame:
     """One feature row per (meter_id, reading_date) over distinct readings.
 
     Energy and reactive energy totals, mean power factor (NaN ignored), the
@@ -528,7 +531,7 @@ def cycle_features(meters: DataFrame, grace_days: int = 7) -> DataFrame:
     normalised for case and spaces (the smallest when a cycle has several),
     and counts of late and tamper-flagged readings.  All partial aggregates.
     """
-    m = dedup_exact(meters)
+    m = distinct_rows(meters, deduplicated)
     late = is_late(F.col("received_at"), F.col("reading_date"), grace_days)
     return m.groupBy("meter_id", "reading_date").agg(
         F.count(F.lit(1)).alias("readings"),
