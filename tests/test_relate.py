@@ -48,3 +48,12 @@ def test_expand_variants_in_order(spark):
     df = spark.createDataFrame([("p1",), ("p2",)], "p string")
     out = relate.expand_variants(df, ["SCADA", "DMS"], "f").orderBy("p", "_pos").collect()
     assert [(r["p"], r["f"]) for r in out] == [("p1", "SCADA"), ("p1", "DMS"), ("p2", "SCADA"), ("p2", "DMS")]
+
+
+def test_dense_index_splits_a_hot_group_of_copies(spark):
+    hot = spark.range(0, 30000).select(F.lit("HOT").alias("k"))
+    rest = spark.range(0, 60000).select(F.format_string("K%06d", "id").alias("k"))
+    out = relate.dense_index(hot.unionByName(rest).repartition(6), ["k"], "i", 0)
+    assert out.agg(F.min("i"), F.max("i"), F.countDistinct("i")).collect()[0] == (0, 89999, 90000)
+    biggest = out.groupBy(F.spark_partition_id()).count().agg(F.max("count")).collect()[0][0]
+    assert biggest < 30000

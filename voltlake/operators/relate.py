@@ -46,35 +46,42 @@ def dense_index(
 ) -> DataFrame:
     """Add ``name``: each row's position in ``order_by`` order, from ``start``, no gaps.
 
-    Ties are numbered in an arbitrary but fixed order.  Steps: range-partition
-    and sort by the order columns; tag rows with ``monotonically_increasing_id``
-    (partition id in the high bits, position in the low bits); checkpoint, so
-    the tags never change on recomputation; count rows per partition; prefix-sum
-    those counts over the tiny per-partition table and broadcast it back.
+    Ties on the order columns are broken by a hash of the whole row, so their
+    numbering does not depend on partitioning, and identical rows by their
+    input position; with these tie-breakers the range partitioning can split
+    even a group of identical rows holding a large share of the table across
+    tasks.  Steps: range-partition and sort; tag rows with
+    ``monotonically_increasing_id`` (partition id in the high bits, position in
+    the low bits); checkpoint, so the tags never change on recomputation;
+    count rows per partition; prefix-sum those counts over the tiny
+    per-partition table and broadcast it back.
     """
     ensure_checkpoint_dir(df.sparkSession)
-    order = _ordering(order_by)
+    keyed = df.withColumn("__tie", F.xxhash64(*[col(c) for c in df.columns])).withColumn(
+        "__pos", F.monotonically_increasing_id()
+    )
+    order = _ordering(order_by) + [F.col("__tie"), F.col("__pos")]
     tagged = (
-        df.repartitionByRange(*order)
+        keyed.repartitionByRange(*order)
         .sortWithinPartitions(*order)
-        .withColumn("_tag", F.monotonically_increasing_id())
+        .withColumn("__tag", F.monotonically_increasing_id())
         .checkpoint(eager=True)
     )
-    part = F.shiftright("_tag", _PARTITION_BITS)
-    local = F.col("_tag") - F.shiftleft(part, _PARTITION_BITS)
-    counts = tagged.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
+    part = F.shiftright("__tag", _PARTITION_BITS)
+    local = F.col("__tag") - F.shiftleft(part, _PARTITION_BITS)
+    counts = tagged.groupBy(part.alias("__part")).agg(F.count(F.lit(1)).alias("__n"))
     offsets = counts.select(
-        "_part",
+        "__part",
         F.coalesce(
-            F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
+            F.sum("__n").over(Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)),
             F.lit(0),
-        ).alias("_offset"),
+        ).alias("__offset"),
     )
     n_parts = tagged.rdd.getNumPartitions()
-    joined = tagged.join(bounded_broadcast(offsets, n_parts), part == F.col("_part"))
+    joined = tagged.join(bounded_broadcast(offsets, n_parts), part == F.col("__part"))
     return joined.select(
         *[col(c) for c in df.columns],
-        (F.col("_offset") + local + F.lit(start)).cast("bigint").alias(name),
+        (F.col("__offset") + local + F.lit(start)).cast("bigint").alias(name),
     )
 
 
