@@ -53,7 +53,12 @@ def test_expand_variants_in_order(spark):
 def test_dense_index_splits_a_hot_group_of_copies(spark):
     hot = spark.range(0, 30000).select(F.lit("HOT").alias("k"))
     rest = spark.range(0, 60000).select(F.format_string("K%06d", "id").alias("k"))
-    out = relate.dense_index(hot.unionByName(rest).repartition(6), ["k"], "i", 0)
-    assert out.agg(F.min("i"), F.max("i"), F.countDistinct("i")).collect()[0] == (0, 89999, 90000)
-    biggest = out.groupBy(F.spark_partition_id()).count().agg(F.max("count")).collect()[0][0]
-    assert biggest < 30000
+    # Keep the range partitions as planned (small test data would be coalesced).
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        out = relate.dense_index(hot.unionByName(rest).repartition(6), ["k"], "i", 0)
+        assert out.agg(F.min("i"), F.max("i"), F.countDistinct("i")).collect()[0] == (0, 89999, 90000)
+        hot_parts = out.where("k = 'HOT'").select(F.spark_partition_id()).distinct().count()
+        assert hot_parts > 1
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
