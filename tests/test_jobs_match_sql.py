@@ -8,7 +8,7 @@ from __future__ import annotations
 import pytest
 
 from tests.conftest import assert_matches_sql, duck, scale_dir
-from voltlake.plans import assets, derived, generation, pipelines, profiling, telemetry
+from voltlake.plans import assets, derived, generation, pipelines, profiling, refresh, telemetry
 
 JOBS = [
     (telemetry.daily_substation_load, telemetry.DAILY_SUBSTATION_LOAD_SQL),
@@ -26,6 +26,7 @@ JOBS = [
     (telemetry.late_reading_report, telemetry.LATE_READING_REPORT_SQL),
     (telemetry.meter_reading_gaps, telemetry.METER_READING_GAPS_SQL),
     (telemetry.meter_cycle_features, telemetry.METER_CYCLE_FEATURES_SQL),
+    (refresh.medallion_refresh, refresh.MEDALLION_REFRESH_SQL),
     (assets.latest_meter_snapshot, assets.LATEST_METER_SNAPSHOT_SQL),
     (assets.meter_install_cohorts, assets.METER_INSTALL_COHORTS_SQL),
     (assets.head_end_protocol_mix, assets.HEAD_END_PROTOCOL_MIX_SQL),
