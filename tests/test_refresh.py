@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from tests.conftest import scale_dir
+from tests.conftest import same_rows, scale_dir
 from voltlake.plans import assets, refresh, telemetry
 from voltlake.sources.warehouse import Warehouse
 
 
 def _same(a, b) -> bool:
+    """Equal as multisets, sums compared with a relative tolerance (their order differs)."""
     cols = a.columns
-    return a.exceptAll(b.select(*cols)).count() == 0 and b.select(*cols).exceptAll(a).count() == 0
+    return same_rows([tuple(r) for r in a.collect()], [tuple(r) for r in b.select(*cols).collect()])
 
 
 def test_gold_from_silver_equals_standalone_jobs(spark):
