@@ -104,3 +104,14 @@ def test_peak_demand_and_renewable_output(spark):
     assert tuple(row) == (15.0, 75.0)
     back = df.select(derive.peak_factor(derive.peak_demand(F.col("kwh"), F.col("f")), F.col("kwh"))).collect()[0][0]
     assert back == pytest.approx(1.5)
+
+
+def test_measure_by_category_medians(spark):
+    from voltlake.operators.profile import measure_by_category
+
+    df = spark.createDataFrame([("a", 1.0), ("a", 2.0), ("a", 3.0), ("a", 4.0), (None, 5.0), ("a", None)], "c string, v double")
+    for mode in ("exact", "approx"):
+        got = {r["c"]: (r["n_values"], r["min"], r["median"], r["max"]) for r in measure_by_category(df, "c", "v", mode).collect()}
+        assert got == {"a": (4, 1.0, 2.0, 4.0), None: (1, 5.0, 5.0, 5.0)}
+    with pytest.raises(ValueError):
+        measure_by_category(df, "c", "v", "mean")

@@ -116,20 +116,31 @@ def value_counts(df: DataFrame, column: str, dropna: bool = True, rank: bool = T
     return counts
 
 
-def measure_by_category(df: DataFrame, category: str, measure: str) -> DataFrame:
+def measure_by_category(
+    df: DataFrame, category: str, measure: str, median: str = "exact", accuracy: int = 10000
+) -> DataFrame:
     """Spread of ``measure`` within each ``category`` (null category is its own group).
 
     Rows with a missing measure are skipped.  Returns n_values, min, the lower
     median (smallest value with at least half the group at or below it) and
-    max.  The median is exact, held as value counts per group.
+    max.  ``median="exact"`` keeps each group's value counts until the final
+    aggregation, which suits bounded tables such as yearly statistics;
+    ``median="approx"`` uses a fixed-size quantile sketch per group (rank
+    error below n / accuracy) for tables that grow without bound.
     """
     vals = df.select(col(category).alias("_cat"), present(df, measure).alias("_v")).where(
         F.col("_v").isNotNull()
     )
+    if median == "exact":
+        mid = F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY _v)")
+    elif median == "approx":
+        mid = F.percentile_approx("_v", 0.5, accuracy)
+    else:
+        raise ValueError(f"median must be 'exact' or 'approx', got {median!r}")
     return vals.groupBy("_cat").agg(
         F.count(F.lit(1)).alias("n_values"),
         F.min("_v").alias("min"),
-        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY _v)").alias("median"),
+        mid.alias("median"),
         F.max("_v").alias("max"),
     ).withColumnRenamed("_cat", category)
 
