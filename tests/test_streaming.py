@@ -92,3 +92,23 @@ def test_stream_bronze_on_delivered_tables(spark, workdir):
     expected = grid.where("breaker_status = 'OPEN'").distinct().select(*streams.BREAKER_ALERT_COLUMNS)
     got = wh.read("gold", "breaker_open_alerts")
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def test_stop_mid_stream_then_restart(spark, workdir):
+    import time
+
+    grid = load(spark, scale_dir("sf0.001"), "grid_readings")
+    folder = os.path.join(workdir, "many")
+    write_csv(grid.repartition(6), folder)
+    wh = Warehouse.for_run(spark, "stoprestart")
+    running = streams.StreamSettings(available_now=False, processing_time="1 second", max_files_per_trigger=1)
+    query = streams.land_readings(spark, folder, "grid_readings", wh, running)
+    deadline = time.time() + 120
+    while time.time() < deadline and not any(p["numInputRows"] > 0 for p in query.recentProgress):
+        time.sleep(0.5)
+    query.stop()
+    partial = wh.read("bronze", "grid_readings").count()
+    assert 0 < partial <= grid.count()
+    streams.land_readings(spark, folder, "grid_readings", wh)
+    out = wh.read("bronze", "grid_readings")
+    assert out.exceptAll(grid).count() == 0 and grid.exceptAll(out).count() == 0
