@@ -117,3 +117,22 @@ def test_bucketed_tables_join_without_shuffle(spark):
         assert "Exchange" not in out.getvalue()
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_landed_file_found_by_catalogued_or_plain_name(spark, workdir):
+    from voltlake.plans.pipelines import ingest_landed
+    from voltlake.sources.entities import landed_file
+
+    folder = os.path.join(workdir, "landing2")
+    os.makedirs(folder)
+    with gzip.open(f"{folder}/12_consumers.csv.gz", "wt") as fh:
+        fh.write('consumer_id,account_type,address\nCN-1,Residential,"1 A St, B, C 12345"\n')
+    with open(f"{folder}/scada_dms.csv", "w") as fh:
+        fh.write("system_id,provider_id,function,control_center\nSD-0001,UP-0001,SCADA,0001-Control-SCADA\n")
+    assert landed_file(spark, folder, "consumers").endswith("12_consumers.csv.gz")
+    assert landed_file(spark, folder, "scada_dms").endswith("scada_dms.csv")
+    with pytest.raises(FileNotFoundError):
+        landed_file(spark, folder, "smart_meters")
+    wh = Warehouse.for_run(spark, "landedtest")
+    rows = ingest_landed(spark, folder, "scada_dms", wh).collect()
+    assert rows[0]["control_center"] == "0001-Control-SCADA"

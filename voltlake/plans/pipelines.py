@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from voltlake.operators.cleanse import dedup_exact, impute_nulls, standardize_column_names
 from voltlake.sources.csv import read_csv_inferred, read_csv_typed, write_csv
+from voltlake.sources.entities import ENTITIES, landed_file
 from voltlake.sources.schemas import ENTITY_SCHEMAS
 from voltlake.sources.tables import load
 from voltlake.sources.warehouse import Warehouse
@@ -40,6 +41,11 @@ def ingest_entity(
     return warehouse.read("bronze", entity)
 
 
+def ingest_landed(spark: SparkSession, landing_dir: str, entity: str, warehouse: Warehouse) -> DataFrame:
+    """Find ``entity``'s landed file by its spec's names and load it into bronze."""
+    return ingest_entity(spark, landed_file(spark, landing_dir, entity), entity, warehouse)
+
+
 def cleanse(
     df: DataFrame,
     strategy: Mapping[str, object],
@@ -68,13 +74,7 @@ def raw_load(spark: SparkSession, source_dir: str, entity: str, warehouse: Wareh
 
 # Substation field telemetry: mean voltage and temperature, lower-median
 # current capacity, 'unknown' operator status and error code 0.
-SUBSTATION_STRATEGY = {
-    "voltage": "mean",
-    "current_capacity": "median",
-    "temperature": "mean",
-    "operator_status": "unknown",
-    "errorCode": 0,
-}
+SUBSTATION_STRATEGY = ENTITIES["substations"].strategy
 
 
 def substation_silver(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -99,11 +99,7 @@ FROM d, s
 """
 
 # Meter readings: mean temperature, approximate median power factor, 'unknown' tariff.
-METER_READINGS_STRATEGY = {
-    "temperature_c": "mean",
-    "power_factor": "median",
-    "tariff_rate_code": "unknown",
-}
+METER_READINGS_STRATEGY = ENTITIES["meter_readings"].strategy
 
 
 def meter_readings_silver(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
