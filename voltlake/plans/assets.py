@@ -19,6 +19,7 @@ from voltlake.operators.cleanse import dedup_exact, latest_by_key
 from voltlake.operators.profile import union_all
 from voltlake.operators.quality import Rule, cardinality_violations, key_violations, orphans, rule_violations
 from voltlake.operators.relate import bounded_broadcast
+from voltlake.sources.entities import ENTITIES
 from voltlake.sources.tables import load
 from voltlake.sources.warehouse import Warehouse
 
@@ -508,15 +509,10 @@ KEYED_TABLES = (
 
 def primary_key_check(spark: SparkSession, source_dir: str) -> DataFrame:
     """Null or repeated primary keys (first column) in each asset table."""
-    return union_all([key_violations(load(spark, source_dir, t), t) for t in KEYED_TABLES])
+    return union_all([key_violations(load(spark, source_dir, t), t, ENTITIES[t].key) for t in KEYED_TABLES])
 
 
-_FIRST_COLUMN = {
-    "substations": "substation_id", "power_transformers": "transformer_id",
-    "distribution_networks": "network_id", "distribution_transformers": "transformer_id",
-    "consumers": "consumer_id", "smart_meters": "meter_id", "scada_dms": "system_id",
-    "ami_head_ends": "hes_id", "power_plants": "plant_id",
-}
+_FIRST_COLUMN = {t: ENTITIES[t].key for t in KEYED_TABLES}
 
 
 def _orphan_sql(child: str, fk: str, parent: str, pk: str, source_type: str | None) -> str:
