@@ -1,4 +1,4 @@
-"""Each job against its reference SQL, run by DuckDB over the same tables.
+"""Each job against the SQL statement of its expected result, run by DuckDB over the same tables.
 
 Runs on the ``odd`` tables (nulls, repeated rows and keys) and on sf0.001.
 """
@@ -74,7 +74,7 @@ def source(request):
 
 
 @pytest.mark.parametrize("job,sql", JOBS, ids=[j.__name__ for j, _ in JOBS])
-def test_job_matches_reference_sql(spark, source, job, sql):
+def test_job_matches_expected_sql(spark, source, job, sql):
     path, con = source
     assert_matches_sql(job(spark, path), con, sql)
 

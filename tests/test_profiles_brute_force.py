@@ -1,4 +1,4 @@
-"""Profiles without reference SQL, against brute-force pandas results; clusters
+"""Profiles without an SQL statement of their result, against brute-force pandas results; clusters
 against a random split."""
 
 from __future__ import annotations
