@@ -562,6 +562,9 @@ SELECT rule, parent_key, child_count, CAST(expected AS BIGINT) AS expected FROM
   SELECT * FROM a UNION ALL SELECT * FROM b UNION ALL SELECT * FROM c) WHERE child_count <> expected
 """
 
+# Allowed values of the asset catalogue: voltage classes in kV by substation
+# type, source-id prefixes by source type, meter protocols, tariff codes and
+# breaker states.
 TRANSMISSION_KV = (115.0, 230.0, 345.0, 500.0)
 DISTRIBUTION_KV = (4.0, 12.0, 25.0, 34.5)
 SOURCE_PREFIXES = (("POWER_PLANT", "PP-"), ("RENEWABLE_SOURCE", "RS-"), ("ENERGY_STORAGE", "ES-"))
