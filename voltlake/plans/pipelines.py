@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,9 +62,18 @@ def bronze_to_silver(
     strategy: Mapping[str, object],
     median: str = "approx",
 ) -> DataFrame:
-    """Cleanse bronze ``entity`` into silver ``entity``; returns the stored silver table."""
-    silver = cleanse(warehouse.read("bronze", entity), strategy, median)
-    warehouse.write(silver, "silver", entity, mode="overwrite")
+    """Cleanse bronze ``entity`` into silver ``entity``; returns the stored silver table.
+
+    The deduplicated rows feed two actions, the fill statistics and the silver
+    write, so they are persisted (memory, spilling to disk) for the duration
+    and the deduplication shuffle runs once; a lost block is recomputed.
+    """
+    distinct = dedup_exact(warehouse.read("bronze", entity)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        silver = standardize_column_names(impute_nulls(distinct, strategy, median=median))
+        warehouse.write(silver, "silver", entity, mode="overwrite")
+    finally:
+        distinct.unpersist()
     return warehouse.read("silver", entity)
 
 
