@@ -39,6 +39,7 @@ JOBS = [
     (assets.primary_key_check, assets.PRIMARY_KEY_CHECK_SQL),
     (assets.cardinality_check, assets.CARDINALITY_CHECK_SQL),
     (assets.domain_check, assets.DOMAIN_CHECK_SQL),
+    (assets.substation_voltage_deviation, assets.SUBSTATION_VOLTAGE_DEVIATION_SQL),
     (profiling.table_shapes, profiling.TABLE_SHAPES_SQL),
     (profiling.duplicate_counts, profiling.DUPLICATE_COUNTS_SQL),
     (profiling.value_counts, profiling.VALUE_COUNTS_SQL),

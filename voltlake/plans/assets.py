@@ -645,3 +645,33 @@ SELECT 'grid_breaker_status', 'grid_readings', count(*),
        count(*) FILTER (WHERE breaker_status NOT IN ('CLOSED', 'OPEN'))
 FROM grid_readings
 """
+
+
+def voltage_deviation(substations: DataFrame, tolerance_pct: float = 5.0) -> DataFrame:
+    """Per distinct substation row with a measured field voltage: its deviation
+    from the nominal class voltage in percent, and whether it lies outside
+    ``tolerance_pct``.  Rows without a measurement (null or NaN) are left out."""
+    rows = dedup_exact(substations.select("substation_id", "substation_type", "voltage_kv", "voltage")).where(
+        F.col("voltage").isNotNull() & ~F.isnan("voltage")
+    )
+    deviation = F.try_divide(F.lit(100.0) * (F.col("voltage") - F.col("voltage_kv")), F.col("voltage_kv"))
+    return rows.select(
+        "substation_id", "substation_type", "voltage_kv", "voltage",
+        deviation.alias("deviation_pct"),
+        F.coalesce(F.abs(deviation) > F.lit(tolerance_pct), F.lit(False)).alias("out_of_band"),
+    )
+
+
+def substation_voltage_deviation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Field voltage of each substation against its nominal class voltage."""
+    return voltage_deviation(load(spark, source_dir, "substations"))
+
+
+SUBSTATION_VOLTAGE_DEVIATION_SQL = """
+SELECT substation_id, substation_type, voltage_kv, voltage,
+       CASE WHEN voltage_kv = 0 THEN NULL ELSE 100.0 * (voltage - voltage_kv) / voltage_kv END AS deviation_pct,
+       coalesce(abs(CASE WHEN voltage_kv = 0 THEN NULL ELSE 100.0 * (voltage - voltage_kv) / voltage_kv END) > 5.0, false)
+           AS out_of_band
+FROM (SELECT DISTINCT substation_id, substation_type, voltage_kv, voltage FROM substations)
+WHERE voltage IS NOT NULL AND NOT isnan(voltage)
+"""
