@@ -38,3 +38,12 @@ def test_row_filters_reach_the_scan(spark):
 def test_projection_is_pruned(spark):
     text = plan(derived.derived_label(spark, scale_dir("sf0.001")))
     assert "ReadSchema: struct<system_id:string,provider_id:string,function:string>" in text
+
+
+def test_command_line_runs_a_job(spark, tmp_path):
+    from voltlake.__main__ import main, resolve
+
+    assert resolve("telemetry.breaker_open_events") is telemetry.breaker_open_events
+    out = str(tmp_path / "out")
+    assert main(["derived.derived_label", scale_dir("sf0.001"), "--out", out]) == 0
+    assert spark.read.parquet(out).count() == 10
