@@ -54,7 +54,8 @@ def dense_index(
     ``monotonically_increasing_id`` (partition id in the high bits, position in
     the low bits); checkpoint, so the tags never change on recomputation;
     count rows per partition; prefix-sum those counts over the tiny
-    per-partition table and broadcast it back.
+    per-partition table (one row per partition, so its size is bounded by the
+    partition count) and broadcast it back.
     """
     ensure_checkpoint_dir(df.sparkSession)
     keyed = df.withColumn("__tie", F.xxhash64(*[col(c) for c in df.columns])).withColumn(
@@ -77,8 +78,7 @@ def dense_index(
             F.lit(0),
         ).alias("__offset"),
     )
-    n_parts = tagged.rdd.getNumPartitions()
-    joined = tagged.join(bounded_broadcast(offsets, n_parts), part == F.col("__part"))
+    joined = tagged.join(F.broadcast(offsets), part == F.col("__part"))
     return joined.select(
         *[col(c) for c in df.columns],
         (F.col("__offset") + local + F.lit(start)).cast("bigint").alias(name),

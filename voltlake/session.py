@@ -23,12 +23,20 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make ``DataFrame.checkpoint()`` usable, reading the folder from the session."""
-    sc = spark.sparkContext
+    """Make ``DataFrame.checkpoint()`` usable, reading the folder from the session.
+
+    With a classic session whose context has no checkpoint folder yet, the
+    shared folder is set on it.  A remote (Spark Connect) session keeps the
+    folder on the server, configured by ``spark.checkpoint.dir``.
+    """
+    folder = shared_dir(spark)
+    try:
+        sc = spark.sparkContext
+    except Exception:  # remote sessions have no local context
+        return folder
     current = sc.getCheckpointDir()
     if current:
         return current
-    folder = shared_dir(spark)
     sc.setCheckpointDir(folder)
     return folder
 
