@@ -201,4 +201,6 @@ def sample_with_replacement(
         F.col("id").alias(index_col),
         pick_index(keyed_uniform(salt, F.col("id")), total).alias("_idx"),
     )
-    return draws.join(indexed, "_idx").select(index_col, *[col(c) for c in columns])
+    # A small population is broadcast (its size was counted); a large one is
+    # joined by number, where each number is drawn only about n / N times.
+    return draws.join(bounded_broadcast(indexed, total), "_idx").select(index_col, *[col(c) for c in columns])
