@@ -20,11 +20,23 @@ def plan(df) -> str:
     return out.getvalue()
 
 
-@pytest.mark.parametrize("job", [
+READ_ONLY_JOBS = [
     telemetry.daily_substation_load, telemetry.monthly_meter_consumption, telemetry.substation_meter_energy,
-    telemetry.grid_frequency_anomalies, telemetry.top_consuming_meters, assets.meter_install_cohorts,
-    assets.orphan_check, derived.reactive_energy, derived.compose_address,
-])
+    telemetry.price_weighted_load, telemetry.negative_price_intervals, telemetry.breaker_open_events,
+    telemetry.renewable_share, telemetry.grid_reading_tuples, telemetry.grid_frequency_anomalies,
+    telemetry.price_load_regression, telemetry.tamper_alert_meters, telemetry.top_consuming_meters,
+    telemetry.late_reading_report, telemetry.approx_distinct_meters_per_substation,
+    telemetry.tariff_consumption_percentiles, telemetry.meter_reading_gaps, telemetry.meter_cycle_features,
+    assets.meter_install_cohorts, assets.head_end_protocol_mix, assets.transformer_meter_load,
+    assets.substation_capacity_summary, assets.provider_asset_summary, assets.resolve_substation_source,
+    assets.orphan_check, assets.primary_key_check, assets.cardinality_check, assets.domain_check,
+    assets.substation_voltage_deviation,
+    derived.reactive_energy, derived.peak_demand_ratio, derived.round_measures, derived.derived_label,
+    derived.compose_address, derived.pair_one_to_one,
+]
+
+
+@pytest.mark.parametrize("job", READ_ONLY_JOBS, ids=[j.__name__ for j in READ_ONLY_JOBS])
 def test_no_python_in_plan(spark, job):
     text = plan(job(spark, scale_dir("sf0.001")))
     assert not any(node in text for node in PY_NODES)
