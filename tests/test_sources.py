@@ -136,3 +136,30 @@ def test_landed_file_found_by_catalogued_or_plain_name(spark, workdir):
     wh = Warehouse.for_run(spark, "landedtest")
     rows = ingest_landed(spark, folder, "scada_dms", wh).collect()
     assert rows[0]["control_center"] == "0001-Control-SCADA"
+
+
+def test_pipelines_rerun_replace_their_tables(spark):
+    from tests.conftest import scale_dir
+    from voltlake.plans import generation, pipelines
+
+    src = scale_dir("odd")
+    wh = Warehouse.for_run(spark, "reruntest")
+    first = [tuple(r) for r in pipelines.substation_silver(spark, src, wh).collect()]
+    second = [tuple(r) for r in pipelines.substation_silver(spark, src, wh).collect()]
+    assert sorted(first, key=str) == sorted(second, key=str)
+    gold_once = generation.generation_gold(spark, src, wh).count()
+    assert generation.generation_gold(spark, src, wh).count() == gold_once
+
+
+def test_stream_rejects_a_reordered_header(spark, workdir):
+    from voltlake.streaming import readings as streams
+
+    folder = os.path.join(workdir, "badstream")
+    os.makedirs(folder)
+    with open(f"{folder}/part-0.csv", "w") as fh:
+        fh.write("country,substation_id,city,reading_date,active_load_mw,renewable_generation_mw,bus_voltage_kv,"
+                 "grid_frequency_hz,thd_pct,locational_marginal_price_mwh,grid_stability_index,breaker_status,received_at\n"
+                 "A,SUB-1,X,2024-01-01,1.0,0.5,115.0,60.0,1.2,40.0,0.95,CLOSED,2024-01-02T00:00:00.000000\n")
+    wh = Warehouse.for_run(spark, "badstream")
+    with pytest.raises(Exception):
+        streams.land_readings(spark, folder, "grid_readings", wh)
