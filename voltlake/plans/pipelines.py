@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltlake.operators.cleanse import dedup_exact, impute_nulls, standardize_column_names
-from voltlake.sources.csv import read_csv_inferred, read_csv_typed, write_csv
+from voltlake.sources.csv import read_csv_inferred, read_csv_typed, spread_unsplittable, write_csv
 from voltlake.sources.entities import ENTITIES, landed_file
 from voltlake.sources.schemas import ENTITY_SCHEMAS
 from voltlake.sources.tables import load
@@ -38,7 +38,7 @@ def ingest_entity(
     replaces it.  Returns the stored table.
     """
     df = read_csv_typed(spark, landed_path, ENTITY_SCHEMAS[entity])
-    warehouse.write(df, "bronze", entity, mode="overwrite")
+    warehouse.write(spread_unsplittable(df, landed_path), "bronze", entity, mode="overwrite")
     return warehouse.read("bronze", entity)
 
 

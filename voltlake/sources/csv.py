@@ -84,6 +84,17 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite", compression: st
     writer.csv(path)
 
 
+def spread_unsplittable(df: DataFrame, path: str) -> DataFrame:
+    """Rows of a gzipped file, spread over tasks before they are written.
+
+    A gzip stream cannot be split, so one task parses each such file; a
+    rebalance hint lets the Parquet write (and everything after it) run in
+    parallel, with adaptive execution choosing the number of partitions from
+    the data size.  Plain files are returned as they are.
+    """
+    return df.hint("rebalance") if path.endswith(".gz") else df
+
+
 _LANDABLE = re.compile(r"^(?P<name>.+?)\.csv(\.gz)?$")
 
 
@@ -132,7 +143,7 @@ def land_csv_folder(
     for name, path in files:
         schema = schemas.get(name)
         df = read_csv_typed(spark, path, schema) if schema else read_csv_inferred(spark, path)
-        warehouse.write(df, "bronze", name, mode="overwrite")
+        warehouse.write(spread_unsplittable(df, path), "bronze", name, mode="overwrite")
         counts.append(
             warehouse.read("bronze", name).groupBy().count().selectExpr(
                 f"'{name}' AS table_name", "count AS row_count"
