@@ -115,3 +115,19 @@ def test_measure_by_category_medians(spark):
         assert got == {"a": (4, 1.0, 2.0, 4.0), None: (1, 5.0, 5.0, 5.0)}
     with pytest.raises(ValueError):
         measure_by_category(df, "c", "v", "mean")
+
+
+def test_voltage_deviation_on_made_up_rows(spark):
+    from voltlake.plans.assets import voltage_deviation
+
+    rows = [
+        ("SS-1", "Distribution", 25.0, 25.5), ("SS-1", "Distribution", 25.0, 25.5),
+        ("SS-2", "Transmission", 115.0, 100.0), ("SS-3", "Distribution", 12.0, float("nan")),
+        ("SS-4", "Distribution", 0.0, 1.0), ("SS-5", "Distribution", 4.0, None),
+    ]
+    df = spark.createDataFrame(rows, "substation_id string, substation_type string, voltage_kv double, voltage double")
+    got = {r["substation_id"]: (r["deviation_pct"], r["out_of_band"]) for r in voltage_deviation(df).collect()}
+    assert set(got) == {"SS-1", "SS-2", "SS-4"}
+    assert got["SS-1"][0] == pytest.approx(2.0) and got["SS-1"][1] is False
+    assert got["SS-2"][0] == pytest.approx(-13.043478, rel=1e-6) and got["SS-2"][1] is True
+    assert got["SS-4"] == (None, False)
