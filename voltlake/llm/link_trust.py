@@ -54,7 +54,7 @@ def host_links(pages: DataFrame) -> DataFrame:
     """
     named = F.array_distinct(F.transform(F.regexp_extract_all(F.coalesce("html", F.lit("")), F.lit(_LINK), F.lit(1)), ascii_lower))
     linked = pages.select(F.col("host").alias("src"), F.explode(named).alias("dst"))
-    counted = linked.where("src != '' and src != dst").groupBy("src", "dst").agg(F.count("*").alias("links"))
+    counted = stored(linked.where("src != '' and src != dst").groupBy("src", "dst").agg(F.count("*").alias("links")))
     hosts = pages.select("host").distinct().unionByName(counted.select(F.col("dst").alias("host"))).distinct()
     labels = F.split("host", r"\.")
     depth = F.greatest(F.size(labels) - 2, F.lit(0))
@@ -81,13 +81,12 @@ def spread(links: DataFrame, seeds: DataFrame, rounds: int = 12, damping: float
     sums = moves.groupBy("kind", "host").agg(F.sum("links").alias("all_links"))
     moves = stored(moves.join(sums, ["kind", "host"]).select("kind", "host", "to", (F.col("links") / F.col("all_links")).alias("part")))
 
-    total = seeds.agg(F.sum("trust").alias("t"), F.sum("distrust").alias("d"))
+    trust, distrust = seeds.agg(F.sum("trust"), F.sum("distrust")).first()
     each = F.explode(F.array(
-        F.struct(flow[0], (F.col("trust") / F.col("t")).alias("seed")),
-        F.struct(flow[1], (F.col("distrust") / F.col("d")).alias("seed")),
+        F.struct(flow[0], (F.col("trust") / F.lit(trust or 1.0)).alias("seed")),
+        F.struct(flow[1], (F.col("distrust") / F.lit(distrust or 1.0)).alias("seed")),
     ))
-    start = seeds.join(F.broadcast(total)).select("host", each.alias("s")).select("s.kind", "host", "s.seed").where("seed > 0")
-    start = stored(start)
+    start = stored(seeds.select("host", each.alias("s")).select("s.kind", "host", "s.seed").where("seed > 0"))
     score = start.select("kind", "host", F.col("seed").alias("score"))
     fresh = start.select("kind", "host", ((1 - damping) * F.col("seed")).alias("score"))
     for n in range(1, rounds + 1):
@@ -114,7 +113,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], most_distrust
     judged = urls.withColumn("fit", fitting_rule(F.col("host"), F.col("path"), rules))
 
     share = lambda verdict: F.avg((F.coalesce("fit.verdict", F.lit("")) == verdict).cast("double"))
-    seeds = judged.where("host != ''").groupBy("host").agg(share("allow").alias("trust"), share("block").alias("distrust"))
+    seeds = stored(judged.where("host != ''").groupBy("host").agg(share("allow").alias("trust"), share("block").alias("distrust")))
     links = host_links(pages.select(host.alias("host"), F.col(html_col).alias("html")))
     scores = stored(spread(links, seeds))
 
