@@ -99,7 +99,7 @@ def tree_rules(description: str, names: list[str]) -> list[Rule]:
     return list(rules)
 
 
-def fit_rules(labelled: DataFrame, names: list[str], label_col: str = "label", trees: int = 24, depth: int = 3, penalty: float = 0.0005, seed: int = 7) -> RuleEnsemble:
+def fit_rules(labelled: DataFrame, names: list[str], label_col: str = "label", trees: int = 24, depth: int = 3, penalty: float = 0.0001, seed: int = 7) -> RuleEnsemble:
     """Fit an ensemble on a table of statistics and 0/1 labels.
 
     Needs both labels; with fewer, the score is the share of label 1 (a half
@@ -116,7 +116,7 @@ def fit_rules(labelled: DataFrame, names: list[str], label_col: str = "label", t
     held = [f"rule{i}" for i in range(len(rules))]
     table = rows.select("label", *[r.holds().cast("double").alias(h) for r, h in zip(rules, held)])
     table = stored(VectorAssembler(inputCols=held, outputCol="features").transform(table).select("features", "label"))
-    lasso = LogisticRegression(regParam=penalty, elasticNetParam=1.0, maxIter=60, standardization=False).fit(table)
+    lasso = LogisticRegression(regParam=penalty, elasticNetParam=1.0, maxIter=100, standardization=False).fit(table)
     weights = [(r, float(w)) for r, w in zip(rules, lasso.coefficients.toArray()) if w]
     return RuleEnsemble(float(lasso.intercept), tuple(weights))
 
