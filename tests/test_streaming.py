@@ -61,6 +61,7 @@ def test_dedup_alerts_and_quarantine(spark, workdir):
     quarantine = wh.read("silver", "meter_readings_quarantine").collect()
     assert [r["meter_id"] for r in quarantine] == ["MTR-3"]
     assert quarantine[0]["delay_hours"] == 19 * 24
+    assert quarantine[0]["temperature_c"] == 10.0 and quarantine[0]["tariff_rate_code"] == "RES-STANDARD"
 
 
 def test_dedup_stream_matches_batch_dedup(spark, workdir):
@@ -78,6 +79,8 @@ def test_daily_energy_matches_batch_and_counts_late(spark, workdir):
     assert got == {("SUB-1", "2024-01-01"): (2, 15.0), ("SUB-1", "2024-02-01"): (2, 15.0)}
     late = {str(r["reading_date"]): r["late_rows"] for r in streams.current_late_counts(spark, wh).collect()}
     assert late == {"2024-01-01": 1}
+    streams.close_daily_energy(spark, wh)
+    streams.close_daily_energy(spark, wh)  # emits nothing twice
     closed = [(r["substation_id"], str(r["reading_date"]), r["meter_rows"], r["total_kwh"])
               for r in streams.closed_daily_energy(wh).collect()]
     assert closed == [("SUB-1", "2024-01-01", 2, 15.0)]
@@ -112,3 +115,31 @@ def test_stop_mid_stream_then_restart(spark, workdir):
     streams.land_readings(spark, folder, "grid_readings", wh)
     out = wh.read("bronze", "grid_readings")
     assert out.exceptAll(grid).count() == 0 and grid.exceptAll(out).count() == 0
+
+
+def test_files_may_come_in_any_order(spark, workdir):
+    """Four unsorted files, one for each micro-batch, with a restart half-way, lose no row."""
+    readings = load(spark, scale_dir("sf0.001"), "meter_readings")
+    folder = os.path.join(workdir, "unsorted")
+    wh = Warehouse.for_run(spark, "anyorder")
+    one = streams.StreamSettings(max_files_per_trigger=1)
+    for part in readings.randomSplit([0.5, 0.5], seed=3):
+        write_csv(part.repartition(2), folder, mode="append")
+        streams.dedup_meter_readings(spark, folder, wh, one)
+        streams.tamper_alerts(spark, folder, wh, one)
+        streams.daily_substation_energy(spark, folder, wh, one)
+    distinct = readings.distinct()
+    out = wh.read("silver", "meter_readings")
+    assert out.exceptAll(distinct).count() == 0 and distinct.exceptAll(out).count() == 0
+    assert wh.read("gold", "tamper_alerts").count() == distinct.where("tamper_alert = 1").count()
+    on_time = distinct.where("received_at <= cast(reading_date as timestamp_ntz) + interval 7 days").count()
+    assert streams.current_daily_energy(spark, wh).agg(F.sum("meter_rows")).first()[0] == on_time
+
+
+def test_line_breaks_in_fields_are_kept(spark, workdir):
+    from voltlake.plans.pipelines import csv_round_trip
+
+    # Made-up addresses with line breaks, quotes and commas.
+    rows = spark.createDataFrame([("1", 'a\nb, "c"'), ("2", "d\r\ne"), ("3", "f")], "consumer_id string, address string")
+    back = csv_round_trip(spark, rows, os.path.join(workdir, "breaks"))
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, rows.collect()))

@@ -277,5 +277,5 @@ def profile_generation(spark: SparkSession, source_dir: str, show: bool = True)
     if show:
         for name in ("shape", "duplicates", "duplicate_rows", "sources", "sources_with_nulls", "by_continent"):
             print(f"-- {name}")
-            report[name].show(50, truncate=False)
+            report[name].show(max(1, report[name].count()), truncate=False)
     return report["columns"]

@@ -25,7 +25,9 @@ log = logging.getLogger(__name__)
 # text: the null marker is set to a character that never occurs in the data.
 NULL_MARKER = "\u0000"
 
+# Quoted fields may hold line breaks, so a file is read as a whole, not split at its lines.
 _READ_OPTIONS = {
+    "multiLine": "true",
     "header": "true",
     "nullValue": NULL_MARKER,
     "quote": '"',
