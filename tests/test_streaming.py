@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import scale_dir
@@ -54,11 +55,16 @@ def test_dedup_alerts_and_quarantine(spark, workdir):
     wh = _two_waves(spark, workdir, df, lambda f, w: (
         streams.dedup_meter_readings(spark, f, w),
         streams.tamper_alerts(spark, f, w),
-        streams.quarantine_late_readings(spark, f, w),
+        streams.quarantine_late_readings(spark, f, w, table="accepted"),
     ))
+    with pytest.raises(ValueError, match="written by stream"):
+        streams.quarantine_late_readings(spark, os.path.join(workdir, "arriving"), wh)
+    assert wh.read("silver", "meter_readings").count() == df.distinct().count()
+    whole = wh.read("silver", "accepted").unionByName(wh.read("silver", "accepted_quarantine").drop("delay_hours"))
+    assert whole.exceptAll(df).count() == 0 and df.exceptAll(whole).count() == 0
     alerts = wh.read("gold", "tamper_alerts")
     assert alerts.count() == 2
-    quarantine = wh.read("silver", "meter_readings_quarantine").collect()
+    quarantine = wh.read("silver", "accepted_quarantine").collect()
     assert [r["meter_id"] for r in quarantine] == ["MTR-3"]
     assert quarantine[0]["delay_hours"] == 19 * 24
     assert quarantine[0]["temperature_c"] == 10.0 and quarantine[0]["tariff_rate_code"] == "RES-STANDARD"
