@@ -40,6 +40,9 @@ JOBS = [
     (assets.cardinality_check, assets.CARDINALITY_CHECK_SQL),
     (assets.domain_check, assets.DOMAIN_CHECK_SQL),
     (assets.substation_voltage_deviation, assets.SUBSTATION_VOLTAGE_DEVIATION_SQL),
+    (assets.outage_impact, assets.OUTAGE_IMPACT_SQL),
+    (pipelines.consumers_silver, pipelines.CONSUMERS_SILVER_SQL),
+    (generation.generation_subtotal_check, generation.GENERATION_SUBTOTAL_CHECK_SQL),
     (profiling.table_shapes, profiling.TABLE_SHAPES_SQL),
     (profiling.duplicate_counts, profiling.DUPLICATE_COUNTS_SQL),
     (profiling.value_counts, profiling.VALUE_COUNTS_SQL),

@@ -75,25 +75,36 @@ def duplicate_summary(df: DataFrame, table_name: str | None = None) -> DataFrame
     return out
 
 
+def counted_rows(df: DataFrame, name: str = "copies") -> DataFrame:
+    """Each distinct row of ``df`` once, with the number of its copies."""
+    return df.groupBy(*[col(c) for c in df.columns]).agg(F.count(F.lit(1)).alias(name))
+
+
+#: Copies of one row that a task makes in one go.
+COPIES_AT_ONCE = 10_000
+
+
+def expand_copies(counted: DataFrame, count: str = "copies", number: str = "copy") -> DataFrame:
+    """Each row ``count`` times, numbered from 0 in ``number``.
+
+    Identical rows are interchangeable, so a table can be rebuilt from its counts.
+    Very large groups are cut into chunks that are dealt out to all tasks.
+    """
+    tasks = int(counted.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    chunk = F.explode(F.sequence(F.lit(0).cast("bigint"), (F.col(count) - 1), F.lit(COPIES_AT_ONCE).cast("bigint")))
+    last = F.least(F.col("_from") + (COPIES_AT_ONCE - 1), F.col(count) - 1)
+    few = counted.where(F.col(count) <= COPIES_AT_ONCE).withColumn("_from", F.lit(0).cast("bigint"))
+    many = counted.where(F.col(count) > COPIES_AT_ONCE).withColumn("_from", chunk).repartition(tasks)
+    return few.unionByName(many).withColumn(number, F.explode(F.sequence("_from", last))).drop("_from")
+
+
 def duplicate_rows(df: DataFrame) -> DataFrame:
     """Every row that has at least one identical twin, with ``copies``, its group size.
 
-    Groups are counted with a partially aggregated ``groupBy`` and joined back
-    on all columns (null-safe), so even a very large group of copies is split
-    across tasks by adaptive skew handling instead of sitting in one window.
+    Groups are counted in one partially aggregated pass, and their members are
+    made from the counts; the table isn't read or joined again.
     """
-    names = df.columns
-    groups = (
-        df.groupBy(*[col(c) for c in names])
-        .agg(F.count(F.lit(1)).alias("copies"))
-        .where(F.col("copies") > 1)
-    )
-    renamed = groups.toDF(*[f"_g{i}" for i in range(len(names))], "copies")
-    cond = None
-    for i, name in enumerate(names):
-        term = col(name).eqNullSafe(F.col(f"_g{i}"))
-        cond = term if cond is None else cond & term
-    return df.join(renamed, cond, "inner").select(*[col(c) for c in names], "copies")
+    return expand_copies(counted_rows(df).where("copies > 1")).drop("copy")
 
 
 def value_counts(df: DataFrame, column: str, dropna: bool = True, rank: bool = True) -> DataFrame:

@@ -52,6 +52,70 @@ QUALIFY reading_date = max(reading_date) OVER (PARTITION BY meter_id)
 """
 
 
+# ------------------------------------------------------------------- outages
+
+def meters_beneath(
+    smart_meters: DataFrame, consumers: DataFrame, transformers: DataFrame, feeders: DataFrame, substations: DataFrame
+) -> DataFrame:
+    """Per transformer, feeder, substation and source: the meters it supplies, by kind of consumer.
+
+    Meters are counted per transformer first, so only those counts climb the
+    hierarchy.  Where a parent has no row the chain ends.
+    """
+    kind = F.lower(F.trim("account_type")).alias("_kind")
+    kinds = consumers.select(F.col("consumer_id").alias("_consumer"), kind).dropDuplicates(["_consumer"])
+    current = latest_snapshots(smart_meters).select("transformer_id", "consumer_id")
+    of = lambda name: F.count_if(F.col("_kind") == name).alias(name)
+    counts = current.join(kinds, F.col("consumer_id") == F.col("_consumer"), "left").groupBy("transformer_id").agg(
+        F.count(F.lit(1)).alias("meters"), of("residential"), of("commercial"), of("industrial")
+    )
+    chain = (
+        counts.join(dedup_exact(transformers.select("transformer_id", F.col("network_id").alias("_feeder"))), "transformer_id")
+        .join(dedup_exact(feeders.select("network_id", F.col("substation_id").alias("_substation"))),
+              F.col("_feeder") == F.col("network_id"), "left")
+        .join(dedup_exact(substations.select("substation_id", "source_id")), F.col("_substation") == F.col("substation_id"), "left")
+    )
+    levels = {"TRANSFORMER": "transformer_id", "FEEDER": "network_id", "SUBSTATION": "substation_id", "SOURCE": "source_id"}
+    asset = F.explode(F.array(*[F.struct(F.lit(k).alias("level"), F.col(v).alias("asset_id")) for k, v in levels.items()]))
+    measures = ["meters", "residential", "commercial", "industrial"]
+    return (
+        chain.select(asset.alias("_asset"), *measures)
+        .where("_asset.asset_id is not null")
+        .groupBy("_asset.level", "_asset.asset_id")
+        .agg(*[F.sum(m).alias(m) for m in measures])
+    )
+
+
+def outage_impact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many meters lose supply if a source, substation, feeder or transformer fails."""
+    tables = ("smart_meters", "consumers", "distribution_transformers", "distribution_networks", "substations")
+    return meters_beneath(*[load(spark, source_dir, t) for t in tables])
+
+
+OUTAGE_IMPACT_SQL = """
+WITH m AS (SELECT DISTINCT meter_id, transformer_id, consumer_id FROM
+             (SELECT * FROM smart_meters QUALIFY reading_date = max(reading_date) OVER (PARTITION BY meter_id))),
+c AS (SELECT DISTINCT consumer_id, lower(trim(account_type)) AS kind FROM consumers),
+t AS (SELECT DISTINCT transformer_id, network_id FROM distribution_transformers),
+f AS (SELECT DISTINCT network_id, substation_id FROM distribution_networks),
+s AS (SELECT DISTINCT substation_id, source_id FROM substations),
+x AS (SELECT m.meter_id, c.kind, t.transformer_id, f.network_id, s.substation_id, s.source_id
+      FROM m LEFT JOIN c USING (consumer_id) LEFT JOIN t ON t.transformer_id = m.transformer_id
+      LEFT JOIN f ON f.network_id = t.network_id LEFT JOIN s ON s.substation_id = f.substation_id),
+a AS (SELECT 'TRANSFORMER' AS level, transformer_id AS asset_id, meter_id, kind FROM x
+      UNION ALL SELECT 'FEEDER', network_id, meter_id, kind FROM x
+      UNION ALL SELECT 'SUBSTATION', substation_id, meter_id, kind FROM x
+      UNION ALL SELECT 'SOURCE', source_id, meter_id, kind FROM x)
+SELECT level, asset_id, count(DISTINCT meter_id) AS meters,
+       count(DISTINCT meter_id) FILTER (WHERE kind = 'residential') AS residential,
+       count(DISTINCT meter_id) FILTER (WHERE kind = 'commercial') AS commercial,
+       count(DISTINCT meter_id) FILTER (WHERE kind = 'industrial') AS industrial
+FROM a WHERE asset_id IS NOT NULL GROUP BY ALL
+"""
+
+
+# ----------------------------------------------------------- cohorts and mix
+
 def install_cohorts(smart_meters: DataFrame) -> DataFrame:
     """Meters per (install year, comm protocol) over each meter's latest snapshot."""
     return (

@@ -180,6 +180,50 @@ FROM m
 """
 
 
+def subtotal_differences(silver: DataFrame) -> DataFrame:
+    """Each region's published generation beside the sum of its countries.
+
+    Countries count towards ``World`` and towards their own region.  Those that
+    reported nothing are counted in ``missing_countries`` and not estimated.
+    """
+    rows = dedup_exact(silver.withColumn("area", F.trim("area")).withColumn("ember_region", F.trim("ember_region")))
+    keys = ["area", "year", "electricity_source"]
+    above = F.explode(F.array_distinct(F.array_compact(F.array(F.lit("World"), "ember_region")))).alias("area")
+    countries = rows.where("area_type = 'Country'").select(above, "year", "electricity_source", "generation_twh")
+    sums = countries.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("countries"),
+        F.count_if(F.col("generation_twh").isNull()).alias("missing_countries"),
+        F.sum("generation_twh").alias("countries_twh"),
+    )
+    regions = rows.where("area_type = 'Region'").select(*keys, F.col("generation_twh").alias("reported_twh"))
+    none = F.lit(0).cast("bigint")
+    return regions.join(sums, keys, "left").select(
+        *keys,
+        "reported_twh",
+        F.coalesce("countries", none).alias("countries"),
+        F.coalesce("missing_countries", none).alias("missing_countries"),
+        "countries_twh",
+        F.round(F.col("reported_twh") - F.col("countries_twh"), 6).alias("difference_twh"),
+    )
+
+
+def generation_subtotal_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Regional and world generation against the sum of their countries."""
+    return subtotal_differences(load(spark, source_dir, ENTITY))
+
+
+GENERATION_SUBTOTAL_CHECK_SQL = """
+WITH g AS (SELECT DISTINCT * REPLACE (trim(area) AS area, trim(ember_region) AS ember_region) FROM generation_yearly)
+SELECT r.area, r.year, r.electricity_source, any_value(r.generation_twh) AS reported_twh,
+       count(c.area) AS countries, count(c.area) - count(c.generation_twh) AS missing_countries,
+       sum(c.generation_twh) AS countries_twh,
+       round(any_value(r.generation_twh) - sum(c.generation_twh), 6) AS difference_twh
+FROM g r LEFT JOIN g c ON c.area_type = 'Country' AND c.year = r.year AND c.electricity_source = r.electricity_source
+     AND (r.area = 'World' OR c.ember_region = r.area)
+WHERE r.area_type = 'Region' GROUP BY r.area, r.year, r.electricity_source
+"""
+
+
 def trend_fits(silver: DataFrame, min_years: int = 3) -> DataFrame:
     """Per (area, base source): years with generation, mean and least-squares
     slope of generation on year (null below ``min_years`` or with one year)."""

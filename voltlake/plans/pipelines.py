@@ -12,11 +12,10 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltlake.operators.cleanse import dedup_exact, impute_nulls, standardize_column_names
+from voltlake.operators.cleanse import dedup_by_key, dedup_exact, impute_nulls, standardize_column_names
 from voltlake.sources.csv import read_csv_inferred, read_csv_typed, spread_unsplittable, write_csv
 from voltlake.sources.entities import ENTITIES, landed_file
 from voltlake.sources.schemas import ENTITY_SCHEMAS
@@ -65,15 +64,11 @@ def bronze_to_silver(
     """Cleanse bronze ``entity`` into silver ``entity``; returns the stored silver table.
 
     The deduplicated rows feed two actions, the fill statistics and the silver
-    write, so they are persisted (memory, spilling to disk) for the duration
-    and the deduplication shuffle runs once; a lost block is recomputed.
+    write, so they are stored for the duration and deduplicated once.
     """
-    distinct = dedup_exact(warehouse.read("bronze", entity)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
+    with warehouse.staged(dedup_exact(warehouse.read("bronze", entity))) as distinct:
         silver = standardize_column_names(impute_nulls(distinct, strategy, median=median))
         warehouse.write(silver, "silver", entity, mode="overwrite")
-    finally:
-        distinct.unpersist()
     return warehouse.read("silver", entity)
 
 
@@ -160,6 +155,59 @@ FROM (SELECT DISTINCT * FROM consumers) GROUP BY 1
 """
 
 
+ACCOUNT_TYPES = ("Residential", "Commercial", "Industrial")
+
+# '<premise>, <town>, <two-letter state> <5-digit zip>'; the premise may hold commas, the town none.
+_PREMISE_AND_TOWN = r"(?s)\A(.*), ([^,]+), ([A-Z]{2}) ([0-9]{5})\z"
+
+
+def uniform_account_type(value: Column) -> Column:
+    """The account type in its usual spelling; ``unknown`` if null or blank, any other value trimmed."""
+    trimmed = F.trim(value)
+    out = F.when(F.coalesce(trimmed, F.lit("")) == "", "unknown")
+    for name in ACCOUNT_TYPES:
+        out = out.when(F.lower(trimmed) == name.lower(), name)
+    return out.otherwise(trimmed)
+
+
+def clean_consumers(consumers: DataFrame) -> DataFrame:
+    """One row per consumer with a uniform account type and the address in parts.
+
+    An address that doesn't end in town, state and zip is all premise.
+    """
+    address = F.trim("address")
+    whole = address.rlike(_PREMISE_AND_TOWN)
+    part = lambda i: F.when(whole, F.regexp_extract(address, _PREMISE_AND_TOWN, i))
+    return dedup_by_key(consumers, ["consumer_id"]).select(
+        "consumer_id",
+        uniform_account_type(F.col("account_type")).alias("account_type"),
+        F.coalesce(part(1), address).alias("premise"),
+        part(2).alias("town"),
+        part(3).alias("state"),
+        part(4).alias("zip"),
+    )
+
+
+def consumers_silver(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Raw consumers cleansed into silver ``consumers``."""
+    wh = warehouse or Warehouse.for_run(spark, "consumers")
+    wh.write(clean_consumers(load(spark, source_dir, "consumers")), "silver", "consumers")
+    return wh.read("silver", "consumers")
+
+
+CONSUMERS_SILVER_SQL = r"""
+WITH c AS (SELECT DISTINCT consumer_id, trim(account_type, ' ') AS kind, trim(address, ' ') AS address FROM consumers),
+p AS (SELECT *, regexp_extract(address, '(?s)^(.*), ([^,]+), ([A-Z]{2}) ([0-9]{5})$', ['premise', 'town', 'state', 'zip']) AS x FROM c)
+SELECT consumer_id,
+       CASE WHEN coalesce(kind, '') = '' THEN 'unknown'
+            WHEN lower(kind) IN ('residential', 'commercial', 'industrial') THEN upper(kind[1]) || lower(kind[2:])
+            ELSE kind END AS account_type,
+       CASE WHEN x.zip <> '' THEN x.premise ELSE address END AS premise,
+       nullif(x.town, '') AS town, nullif(x.state, '') AS state, nullif(x.zip, '') AS zip
+FROM p
+"""
+
+
 def csv_round_trip(spark: SparkSession, df: DataFrame, folder: str, mode: str = "overwrite") -> DataFrame:
     """Write ``df`` as headered CSV parts into ``folder`` and read them back with its schema."""
     write_csv(df, folder, mode=mode)

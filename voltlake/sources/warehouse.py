@@ -5,11 +5,15 @@ each (layer, namespace) database has its own location
 ``<root>/<layer>/<namespace>``, so the same entity in two layers never
 shares files.  Writes are ``saveAsTable`` in overwrite or append mode;
 append resolves columns by name and only targets an existing table.
+``replace`` is for tables that others read meanwhile: it switches rows and schema
+in one step.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,6 +21,8 @@ from voltlake.session import run_dir, run_token
 
 LAYERS = ("bronze", "silver", "gold")
 WRITE_MODES = ("overwrite", "append")
+#: Table property that names the stream which writes the table.
+STREAM = "voltlake.stream"
 
 _IDENT = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 
@@ -49,6 +55,7 @@ class Warehouse:
         self.root = root.rstrip("/")
         self.namespace = namespace
         self.table_format = table_format
+        self._versions: list[tuple[str, str]] = []
 
     @classmethod
     def for_run(cls, spark: SparkSession, job: str) -> "Warehouse":
@@ -100,9 +107,13 @@ class Warehouse:
         name = self.table_name(layer, entity)
         if m == "append" and not self.exists(layer, entity):
             raise TableMissingError(f"cannot append: table {name} does not exist")
+        if m == "append" and (stream := self.properties(layer, entity).get(STREAM)):
+            # Readers of such a table see only what the stream's own log lists.
+            raise ValueError(f"{name} is written by stream {stream}; deliver the rows as files to its folder")
         writer = df.write.format(self.table_format).mode(m)
         if partition_by:
-            writer = writer.partitionBy(*partition_by)
+            # Kept with the table, so that later overwrites touch only partitions they have rows for.
+            writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
         if bucket_by:
             buckets, columns = bucket_by
             writer = writer.bucketBy(buckets, *columns).sortBy(*columns)
@@ -112,6 +123,49 @@ class Warehouse:
             self.spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ({props})")
         return name
 
+    def replace(self, df: DataFrame, layer: str, entity: str) -> str:
+        """Replace rows and schema of ``entity`` in one step, or create it.
+
+        The rows are written to a new table of their own, and ``entity`` is a view
+        that is switched to it when all are there.  If writing fails, the error is
+        passed on and readers keep the old table.  Earlier tables stay for queries
+        that still read them, until :meth:`drop_replaced`.
+        """
+        self.ensure_layer(layer)
+        view, rows = self.table_name(layer, entity), self.table_name(layer, f"{entity}_{run_token()}")
+        df.write.format(self.table_format).saveAsTable(rows)
+        self.spark.sql(f"{'ALTER' if self.exists(layer, entity) else 'CREATE'} VIEW {view} AS SELECT * FROM {rows}")
+        self._versions.append((view, rows))
+        return view
+
+    def drop_replaced(self) -> None:
+        """Drop the tables that this object wrote by ``replace`` and has since replaced."""
+        current = dict(self._versions)
+        for view, rows in self._versions:
+            if current[view] != rows:
+                self.spark.sql(f"DROP TABLE IF EXISTS {rows}")
+        self._versions = list(current.items())
+
+    def replace_partitions(self, df: DataFrame, layer: str, entity: str, partition_by: list[str]) -> str:
+        """Replace the partitions that ``df`` has rows for, and leave all others alone."""
+        name = self.table_name(layer, entity)
+        if not self.exists(layer, entity):
+            return self.write(df, layer, entity, partition_by=partition_by)
+        columns = self.read(layer, entity).columns
+        df.select(*columns).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").insertInto(name)
+        return name
+
+    @contextmanager
+    def staged(self, df: DataFrame, layer: str = "silver") -> Iterator[DataFrame]:
+        """``df`` computed once and stored in a table that is dropped in the end."""
+        self.ensure_layer(layer)
+        name = self.table_name(layer, f"staged_{run_token()}")
+        df.write.format(self.table_format).saveAsTable(name)
+        try:
+            yield self.spark.read.table(name)
+        finally:
+            self.spark.sql(f"DROP TABLE {name}")
+
     def read(self, layer: str, entity: str) -> DataFrame:
         return self.spark.read.table(self.table_name(layer, entity))
 
