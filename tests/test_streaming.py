@@ -149,3 +149,23 @@ def test_line_breaks_in_fields_are_kept(spark, workdir):
     rows = spark.createDataFrame([("1", 'a\nb, "c"'), ("2", "d\r\ne"), ("3", "f")], "consumer_id string, address string")
     back = csv_round_trip(spark, rows, os.path.join(workdir, "breaks"))
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, rows.collect()))
+
+
+def test_malformed_rows_are_set_aside_whole(spark, workdir):
+    # Deliberately corrupted readings, made up for this test: a bad load, a bad date, and both.
+    df = _readings(spark)
+    broken = df.withColumns({
+        "active_power_kwh": F.when(F.col("tamper_alert") == 1, "12x4").otherwise(F.col("active_power_kwh").cast("string")),
+        "reading_date": F.when(F.col("temperature_c").isNull(), "2025-02-30").otherwise(F.col("reading_date").cast("string")),
+    })
+    wh = _two_waves(spark, workdir, broken, lambda f, w: streams.land_checked_readings(spark, f, "meter_readings", w))
+    good = df.where("tamper_alert = 0 and temperature_c is not null")
+    stored = wh.read("bronze", "meter_readings")
+    assert stored.schema.simpleString() == df.schema.simpleString()
+    assert stored.exceptAll(good).isEmpty() and good.exceptAll(stored).isEmpty()
+    rejects = wh.read("bronze", "meter_readings_rejects")
+    faults = sorted((r.meter_id, [tuple(f) for f in r.faults]) for r in rejects.collect())
+    load_ = ("active_power_kwh", "12x4")
+    assert faults == [("MTR-2", [load_]), ("MTR-2", [load_]), ("MTR-2", [("reading_date", "2025-02-30"), load_])]
+    with pytest.raises(ValueError, match="written by stream"):
+        wh.write(good, "bronze", "meter_readings", mode="append")

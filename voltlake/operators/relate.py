@@ -43,9 +43,12 @@ def dense_index(
     order_by: Sequence[str | Column],
     name: str = "seq",
     start: int = 1,
+    keep: Sequence[str] | None = None,
 ) -> DataFrame:
     """Add ``name``: each row's position in ``order_by`` order, from ``start``, no gaps.
 
+    ``keep`` names the columns to return, by default all; only they are stored.
+
     Ties on the order columns are broken by a hash of the whole row, so their
     numbering does not depend on partitioning, and identical rows by their
     input position; with these tie-breakers the range partitioning can split
@@ -62,10 +65,11 @@ def dense_index(
         "__pos", F.monotonically_increasing_id()
     )
     order = _ordering(order_by) + [F.col("__tie"), F.col("__pos")]
+    kept = [col(c) for c in (df.columns if keep is None else keep)]
     tagged = (
         keyed.repartitionByRange(*order)
         .sortWithinPartitions(*order)
-        .withColumn("__tag", F.monotonically_increasing_id())
+        .select(*kept, F.monotonically_increasing_id().alias("__tag"))
         .checkpoint(eager=True)
     )
     part = F.shiftright("__tag", _PARTITION_BITS)
@@ -80,7 +84,7 @@ def dense_index(
     )
     joined = tagged.join(F.broadcast(offsets), part == F.col("__part"))
     return joined.select(
-        *[col(c) for c in df.columns],
+        *kept,
         (F.col("__offset") + local + F.lit(start)).cast("bigint").alias(name),
     )
 

@@ -194,9 +194,9 @@ def frequency_anomalies(grid: DataFrame, threshold: float = 4.0, deduplicated: b
     """Distinct rows whose frequency lies more than ``threshold`` sample standard
     deviations from their substation's mean.
 
-    Per-substation statistics are a partial aggregation; they are joined back
-    by substation id, one small row per substation, so the planner can
-    broadcast them at run time or split a hot substation's rows.  Both sides
+    Per-substation statistics are a partial aggregation.  Substations are counted
+    first, so that the statistics, one small row each, can be broadcast and the
+    rows of a busy substation stay where they are.  Both sides
     read the same deduplicated rows (the outlier test is null-tolerant, so no
     extra filter is inferred below the deduplication), which lets Spark reuse
     that shuffle instead of repeating it.
@@ -209,7 +209,7 @@ def frequency_anomalies(grid: DataFrame, threshold: float = 4.0, deduplicated: b
     ).where((F.col("_n") >= 2) & (F.col("_sd") > 0))
     z = (F.col("grid_frequency_hz") - F.col("_mean")) / F.col("_sd")
     return (
-        g.join(stats, "substation_id")
+        g.join(bounded_broadcast(stats, grid.select("substation_id").distinct().count()), "substation_id")
         .select("substation_id", "reading_date", "received_at", "grid_frequency_hz", z.alias("z"))
         .where(F.coalesce(F.abs(F.col("z")), F.lit(0.0)) > threshold)
     )

@@ -16,6 +16,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from voltlake.session import run_dir, run_token
 
@@ -110,6 +111,8 @@ class Warehouse:
         if m == "append" and (stream := self.properties(layer, entity).get(STREAM)):
             # Readers of such a table see only what the stream's own log lists.
             raise ValueError(f"{name} is written by stream {stream}; deliver the rows as files to its folder")
+        if partition_by:  # few files for each partition, and large partitions still over several tasks
+            df = df.hint("rebalance", *[F.col(c) for c in partition_by])
         writer = df.write.format(self.table_format).mode(m)
         if partition_by:
             # Kept with the table, so that later overwrites touch only partitions they have rows for.
@@ -152,7 +155,8 @@ class Warehouse:
         if not self.exists(layer, entity):
             return self.write(df, layer, entity, partition_by=partition_by)
         columns = self.read(layer, entity).columns
-        df.select(*columns).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").insertInto(name)
+        rows = df.select(*columns).hint("rebalance", *[F.col(c) for c in partition_by])
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").insertInto(name)
         return name
 
     @contextmanager
