@@ -40,7 +40,10 @@ def latest_snapshots(smart_meters: DataFrame) -> DataFrame:
 # ------------------------------------------------------------------ snapshots
 
 def latest_meter_snapshot(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Upsert snapshot history into the current meter table (silver ``smart_meters``)."""
+    """Rebuild the current meter table (silver ``smart_meters``) from the whole snapshot history.
+
+    To merge single deliveries, see :func:`voltlake.plans.deliveries.merge_latest`.
+    """
     wh = warehouse or Warehouse.for_run(spark, "meters")
     wh.write(latest_snapshots(load(spark, source_dir, "smart_meters")), "silver", "smart_meters")
     return wh.read("silver", "smart_meters")
