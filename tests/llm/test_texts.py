@@ -117,6 +117,8 @@ def test_one_of_repeated_rows_is_kept(spark):
     rows = spark.createDataFrame([(1, "a"), (1, "a"), (None, "A"), (None, "b")], "doc_id long, text string")
     got = exact_dedup.duplicate_groups(rows).select("doc_id", "keep_id", "group_size", "kept").collect()
     assert Counter(map(tuple, got)) == Counter([(1, 1, 3, True), (1, 1, 3, False), (None, 1, 3, False), (None, None, 1, True)])
+    left = exact_dedup.drop_duplicates(rows.union(spark.createDataFrame([(1, "b"), (1, "c")], rows.schema)))
+    assert sorted(map(tuple, left.collect())) == [(1, "a"), (1, "b"), (1, "c")]
 
 
 def plain_removal(texts: dict[int, bytes], length: int) -> dict[int, tuple]:

@@ -6,13 +6,18 @@ that have one are shuffled and grouped, and the rest pass straight through.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from voltlake.llm.common import ascii_lower, keep_rows, stored
+from voltlake.llm.common import as_row, ascii_lower, stored
 from voltlake.llm.repeat_filter import mark_suspects
 
 
+def _digest(text_col: str) -> Column:
+    """What equal texts share: the SHA-256 of the text with A-Z lower-cased."""
+    return F.unhex(F.sha2(ascii_lower(F.coalesce(F.col(text_col), F.lit(""))).cast("binary"), 256))
+
+
 def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Which row stays of each group of equal texts.
 
@@ -22,11 +27,10 @@ def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     row of ``docs``: ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and
     ``text_sha256``; other columns are left out.
     """
-    text = ascii_lower(F.coalesce(F.col(text_col), F.lit("")))
     rows = stored(
         docs.select(
             F.col(id_col).alias("doc_id"),
-            F.unhex(F.sha2(text.cast("binary"), 256)).alias("digest"),
+            _digest(text_col).alias("digest"),
             F.monotonically_increasing_id().alias("row"),
         )
     )
@@ -50,8 +54,16 @@ def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
 
 def drop_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` without the rows that :func:`duplicate_groups` doesn't keep.
+    """``docs`` with one row for each different text, the one that :func:`duplicate_groups` keeps.
 
-    Ids are taken to be unique.  Of rows that share an id, all stay if one does.
+    Of rows that share both id and text one stays, whatever their other columns hold.
     """
-    return keep_rows(docs, duplicate_groups(docs, id_col, text_col).where("kept"), id_col)
+    groups = duplicate_groups(docs, id_col, text_col).where("doc_id <=> keep_id")
+    kept = stored(groups.groupBy("doc_id", F.unhex("text_sha256").alias("digest")).agg(F.count("*").alias("n")))
+    rows = docs.select(as_row(docs), F.col(id_col).alias("_id"), _digest(text_col).alias("_digest"))
+    same = F.col("_id").eqNullSafe(F.col("doc_id")) & (F.col("_digest") == F.col("digest"))
+    left = rows.join(kept.where("n = 1"), same, "left_semi")
+    repeated = kept.where("n > 1")
+    if not repeated.isEmpty():
+        left = left.unionByName(rows.join(repeated, same, "left_semi").dropDuplicates(["_id", "_digest"]))
+    return left.select("_row.*")
