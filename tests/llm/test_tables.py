@@ -181,8 +181,9 @@ def test_tree_paths_become_rules():
 
 
 @pytest.mark.parametrize("block", [1, 3, 7, 1000])
-@pytest.mark.parametrize("width", [2, 4])
-def test_token_counts_across_blocks(spark, workdir, block, width):
+@pytest.mark.parametrize("width, whole_bytes", [(2, 1 << 27), (4, 1 << 27), (2, 60)])
+def test_token_counts_across_blocks(spark, workdir, monkeypatch, block, width, whole_bytes):
+    monkeypatch.setattr(token_files, "WHOLE_BYTES", whole_bytes)
     rng = random.Random(block)
     documents = {"a": [5, 0, 0, 17, 1, 40, 2], "b": [0], "c": [30], "e": [rng.randrange(4) for _ in range(50)], "open": [3, 4, 9]}
     for name, sizes in documents.items():
@@ -194,3 +195,10 @@ def test_token_counts_across_blocks(spark, workdir, block, width):
     got = sorted((r.path.rsplit("/", 1)[1], r.position, r.first_token, r.n_tokens) for r in token_files.count_tokens(spark, workdir, 99, width, block).collect())
     expected = [(k, i, sum(v[:i]) + i, n) for k, v in documents.items() for i, n in enumerate(v)]
     assert got == expected
+
+
+def test_files_cut_within_a_token_are_an_error(spark, workdir):
+    with open(f"{workdir}/cut", "wb") as f:
+        f.write(b"123")
+    with pytest.raises(ValueError, match="cut: 3 bytes"):
+        token_files.count_tokens(spark, workdir, 99)

@@ -9,10 +9,12 @@ together by running sums over the blocks' few numbers; no token is looked at twi
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -20,36 +22,52 @@ from pyspark.sql import functions as F
 BLOCK = 1 << 20
 
 
-def _scan(files: DataFrame, separator: int, width: int, block: int) -> DataFrame:
-    """For each block: tokens before its first separator, gaps between separators, tokens after its last."""
+#: Files up to this size are read whole, by one task each; larger ones range by range.
+WHOLE_BYTES = 1 << 27
+
+_SCANNED = "path string, block long, start long, ended long, lengths array<long>, rest long"
+_SCHEMA = pa.schema([
+    ("path", pa.string()), ("block", pa.int64()), ("start", pa.int64()), ("ended", pa.int64()),
+    ("lengths", pa.list_(pa.int64())), ("rest", pa.int64()),
+])
+
+
+def _scan_block(path: str, number: int, start: int, ids: np.ndarray, separator: int) -> pa.RecordBatch:
+    """Tokens before a block's first separator, gaps between separators, tokens after its last."""
+    at = np.flatnonzero(ids == separator)
+    lengths, rest = np.diff(at, prepend=-1) - 1, len(ids) - (int(at[-1]) + 1 if len(at) else 0)
+    row = {"path": path, "block": number, "start": start, "ended": len(at), "lengths": lengths.tolist(), "rest": rest}
+    return pa.RecordBatch.from_pylist([row], _SCHEMA)
+
+
+def _scan_whole(files: DataFrame, separator: int, width: int, block: int) -> DataFrame:
+    """The blocks of files whose content Spark reads."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for path, content in zip(*batch.columns):
-                buffer = content.as_buffer()
-                if buffer.size % width:
-                    raise ValueError(f"{path}: {buffer.size} bytes are no whole number of tokens")
-                ids = np.frombuffer(buffer, dtype=f"<u{width}")
+                ids = np.frombuffer(content.as_buffer(), dtype=f"<u{width}")
                 for number, start in enumerate(range(0, len(ids), block)):
-                    part = ids[start : start + block]
-                    at = np.flatnonzero(part == separator)
-                    row = {
-                        "path": path.as_py(),
-                        "block": number,
-                        "start": start,
-                        "ended": len(at),
-                        "lengths": (np.diff(at, prepend=-1) - 1).tolist(),
-                        "rest": len(part) - (int(at[-1]) + 1 if len(at) else 0),
-                    }
-                    yield pa.RecordBatch.from_pylist([row], schema)
-
-    schema = pa.schema([
-        ("path", pa.string()), ("block", pa.int64()), ("start", pa.int64()), ("ended", pa.int64()),
-        ("lengths", pa.list_(pa.int64())), ("rest", pa.int64()),
-    ])
-    return files.select("path", "content").mapInArrow(
-        run, "path string, block long, start long, ended long, lengths array<long>, rest long"
-    )
+                    yield _scan_block(path.as_py(), number, start, ids[start : start + block], separator)
+
+    return files.select("path", "content").mapInArrow(run, _SCANNED)
+
+
+def _scan_ranges(files: DataFrame, separator: int, width: int, block: int) -> DataFrame:
+    """The blocks of large files, each read on its own by whichever task it falls to."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for path, number in zip(*(c.to_pylist() for c in batch.columns)):
+                system, name = fs.FileSystem.from_uri(re.sub("^file:/+", "file:///", path))
+                with system.open_input_file(name) as file:
+                    ids = np.frombuffer(file.read_at(block * width, number * block * width), dtype=f"<u{width}")
+                yield _scan_block(path, number, number * block, ids, separator)
+
+    last = F.floor((F.col("length") - 1) / (block * width))
+    ranges = files.select("path", F.explode(F.sequence(F.lit(0).cast("long"), last)).alias("number"))
+    total = files.agg(F.sum("length")).first()[0] or 0
+    return ranges.repartition(max(1, total // WHOLE_BYTES), "path", "number").mapInArrow(run, _SCANNED)
 
 
 def count_tokens(spark: SparkSession, folder: str, separator: int, width: int = 2, block: int = BLOCK) -> DataFrame:
@@ -59,10 +77,20 @@ def count_tokens(spark: SparkSession, folder: str, separator: int, width: int =
     ``path``, ``position`` (from 0 within the file), ``first_token`` (its place in the
     file) and ``n_tokens`` without the separator.  An empty document has 0 tokens.
     Tokens after a file's last separator are a document too; an empty file has none.
-    A file is read by one task and may hold up to 2 GB, Spark's limit for a value.
+    A file that isn't a whole number of tokens long is an error.
+
+    Files over ``WHOLE_BYTES`` may be of any size, and many tasks share one.  They are
+    opened with Arrow, so their address must be one that it knows (a mounted folder,
+    ``hdfs:``, ``s3:``, ``gs:``).
     """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder).where("length > 0")
-    blocks = _scan(files, separator, width, block)
+    broken = files.where(F.col("length") % width != 0).select("path", "length").first()
+    if broken:
+        raise ValueError(f"{broken.path}: {broken.length} bytes are no whole number of tokens")
+    blocks = _scan_whole(files.where(F.col("length") <= WHOLE_BYTES), separator, width, block)
+    large = files.where(F.col("length") > WHOLE_BYTES).select("path", "length")
+    if not large.isEmpty():
+        blocks = blocks.unionByName(_scan_ranges(large, separator, width, block))
 
     order = Window.partitionBy("path").orderBy("block")
     before = order.rowsBetween(Window.unboundedPreceding, -1)
