@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import math
+import random
+import statistics
 
 import pytest
 from pyspark.sql import functions as F
@@ -125,3 +127,14 @@ def test_measures_skip_deduplication_on_distinct_input(spark):
     once = telemetry.substation_day_load(grid)
     silver = telemetry.substation_day_load(grid.distinct(), deduplicated=True)
     assert once.exceptAll(silver).count() == 0 and silver.exceptAll(once).count() == 0
+
+
+def test_exact_median_over_several_tasks(spark):
+    rng = random.Random(6)
+    for coalesce in ("true", "false"):
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", coalesce)
+        for n in (0, 1, 2, 301, 400):
+            values = [rng.choice([5.0, rng.uniform(-9, 9)]) for _ in range(n)]
+            df = spark.createDataFrame([(v,) for v in [*values, None, math.nan]], "v double")
+            assert cleanse.exact_median(df, "v") == (statistics.median_low(values) if n else None)
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")

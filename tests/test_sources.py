@@ -163,3 +163,14 @@ def test_stream_rejects_a_reordered_header(spark, workdir):
     wh = Warehouse.for_run(spark, "badstream")
     with pytest.raises(Exception):
         streams.land_readings(spark, folder, "grid_readings", wh)
+
+
+def test_files_without_line_breaks_in_fields_are_shared_by_tasks(spark, workdir):
+    df = spark.range(5000).selectExpr("id", "concat('a, \"', id, '\"') as text").coalesce(1)
+    csv_io.write_csv(df, f"{workdir}/plain")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    read = lambda **how: csv_io.read_csv_typed(spark, f"{workdir}/plain", df.schema, **how)
+    whole, shared = read(), read(line_breaks=False)
+    assert whole.rdd.getNumPartitions() == 1 < shared.rdd.getNumPartitions()
+    assert sorted(shared.collect()) == sorted(whole.collect()) == sorted(df.collect())
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")

@@ -123,7 +123,9 @@ def test_stop_mid_stream_then_restart(spark, workdir):
     assert out.exceptAll(grid).count() == 0 and grid.exceptAll(out).count() == 0
 
 
-def test_files_may_come_in_any_order(spark, workdir):
+@pytest.mark.parametrize("whole_state_every", [2, 50])
+def test_files_may_come_in_any_order(spark, workdir, monkeypatch, whole_state_every):
+    monkeypatch.setattr(streams, "WHOLE_STATE_EVERY", whole_state_every)
     """Four unsorted files, one for each micro-batch, with a restart half-way, lose no row."""
     readings = load(spark, scale_dir("sf0.001"), "meter_readings")
     folder = os.path.join(workdir, "unsorted")

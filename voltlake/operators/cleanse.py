@@ -5,18 +5,20 @@ Semantics shared by every operator here:
 * Two rows are duplicates when every column is equal, null equal to null and
   NaN equal to NaN; text is compared exactly.
 * A value is *missing* when it is null, or NaN in a float or double column.
-* Gap-filling statistics are computed once, in a single aggregation over the
-  unfilled input, and ignore missing values.
+* Gap-filling statistics are computed once, over the unfilled input, and ignore
+  missing values.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, FloatType
 
+from voltlake.session import ensure_checkpoint_dir
+
 STATISTICS = ("mean", "median")
 
 
@@ -83,6 +85,26 @@ def latest_by_key(df: DataFrame, keys: Sequence[str], order_col: str) -> DataFra
     ).select(*[quote(c) for c in df.columns])
 
 
+def exact_median(df: DataFrame, name: str) -> object:
+    """The lower median of the values present in a column; None if there are none.
+
+    Values are counted and the counts sorted over many tasks.  The tasks' totals
+    tell which of them holds the median, so no task ever needs all values.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    counts = df.select(present(df, name).alias("value")).where("value is not null").groupBy("value").count()
+    parts = counts.repartitionByRange("value").withColumn("part", F.spark_partition_id()).checkpoint()
+    totals = parts.groupBy("part").agg(F.sum("count").alias("n")).orderBy("part").collect()
+    wanted = (sum(r.n for r in totals) + 1) // 2
+    for part, n in totals:
+        if wanted <= n:
+            upto = F.sum("count").over(Window.partitionBy("part").orderBy("value"))
+            reached = parts.where(F.col("part") == part).withColumn("upto", upto).where(F.col("upto") >= wanted)
+            return reached.agg(F.min("value")).first()[0]
+        wanted -= n
+    return None
+
+
 def impute_nulls(
     df: DataFrame,
     strategy: Mapping[str, object],
@@ -97,30 +119,31 @@ def impute_nulls(
     column with 1).  Statistics come from the unfilled rows; a column with no
     present value stays null under a statistical rule.  ``median="approx"``
     uses ``percentile_approx`` (an observed value, rank error below
-    1/accuracy); ``median="exact"`` the exact lower median.  The statistics
-    row is computed by one aggregation and inlined as literals.
+    1/accuracy); ``median="exact"`` is :func:`exact_median`, with jobs of its own for
+    each column.  All other statistics take one aggregation and are inlined as literals.
     """
     unknown = [c for c in strategy if c not in df.columns]
     if unknown:
         raise ValueError(f"impute_nulls: unknown columns {unknown}")
     stats = []
     inputs = []
+    exact = {}
     for i, (name, rule) in enumerate(strategy.items()):
         if not (isinstance(rule, str) and rule in STATISTICS):
             continue
+        if rule == "median" and median == "exact":
+            exact[name] = exact_median(df, name)
+            continue
         tmp = f"_stat{i}"
         inputs.append(present(df, name).alias(tmp))
         if rule == "mean":
             stats.append(F.avg(tmp).alias(name))
-        elif median == "exact":
-            stats.append(
-                F.expr(f"percentile_disc(0.5) WITHIN GROUP (ORDER BY {tmp})").alias(name)
-            )
         else:
             stats.append(F.percentile_approx(tmp, 0.5, accuracy).alias(name))
     fills: dict[str, object] = {
         n: r for n, r in strategy.items() if not (isinstance(r, str) and r in STATISTICS)
     }
+    fills.update(exact)
     if stats:
         fills.update(df.select(*inputs).agg(*stats).collect()[0].asDict())
     out = []

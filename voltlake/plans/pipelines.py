@@ -29,14 +29,16 @@ def ingest_entity(
     landed_path: str,
     entity: str,
     warehouse: Warehouse,
+    line_breaks: bool = True,
 ) -> DataFrame:
     """Load landed CSV / CSV.gz file(s) of ``entity`` into bronze, unchanged.
 
     The catalogued schema binds columns by header name, so a renamed or
     reordered header fails the load.  The table is overwritten, so a rerun
-    replaces it.  Returns the stored table.
+    replaces it.  Without ``line_breaks`` in fields, tasks can share a plain file.
+    Returns the stored table.
     """
-    df = read_csv_typed(spark, landed_path, ENTITY_SCHEMAS[entity])
+    df = read_csv_typed(spark, landed_path, ENTITY_SCHEMAS[entity], line_breaks)
     warehouse.write(spread_unsplittable(df, landed_path), "bronze", entity, mode="overwrite")
     return warehouse.read("bronze", entity)
 

@@ -5,8 +5,9 @@ inside quoted fields read back exactly, and keep leading and trailing white
 space.  An empty field is null while a quoted empty field is empty text, the
 way the writer emits them.  Typed reads bind columns by header name (``enforceSchema=False``):
 a file whose header names or order differ from the schema fails the load.
-Compression is recognised from the file ending (``.csv.gz``).  Rows are never
-split across lines, so plain CSV files stay splittable between tasks.
+Compression is recognised from the file ending (``.csv.gz``).  Quoted fields may
+hold line breaks, so one task reads each file.  Where large files are known to
+have none, ``line_breaks=False`` lets many tasks share a plain file.
 """
 
 from __future__ import annotations
@@ -25,9 +26,7 @@ log = logging.getLogger(__name__)
 # text: the null marker is set to a character that never occurs in the data.
 NULL_MARKER = "\u0000"
 
-# Quoted fields may hold line breaks, so a file is read as a whole, not split at its lines.
 _READ_OPTIONS = {
-    "multiLine": "true",
     "header": "true",
     "nullValue": NULL_MARKER,
     "quote": '"',
@@ -48,7 +47,7 @@ _WRITE_OPTIONS = {
 }
 
 
-def read_csv_inferred(spark: SparkSession, path: str, null_value: str | None = None) -> DataFrame:
+def read_csv_inferred(spark: SparkSession, path: str, null_value: str | None = None, line_breaks: bool = True) -> DataFrame:
     """Read headered CSV of unknown layout, inferring each column's type.
 
     Whole numbers become int (or bigint), decimals and ``NaN`` double, anything
@@ -56,16 +55,16 @@ def read_csv_inferred(spark: SparkSession, path: str, null_value: str | None = N
     passed as ``null_value``.  Inference costs one extra pass over the files,
     so catalogued entities should use :func:`read_csv_typed`.
     """
-    reader = spark.read.options(**_READ_OPTIONS).option("inferSchema", "true")
+    reader = spark.read.options(**_READ_OPTIONS, multiLine=line_breaks).option("inferSchema", "true")
     if null_value is not None:
         reader = reader.option("nullValue", null_value)
     return reader.csv(path)
 
 
-def read_csv_typed(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_csv_typed(spark: SparkSession, path: str, schema: StructType, line_breaks: bool = True) -> DataFrame:
     """Read headered CSV (plain or gzipped) with a fixed schema, header checked by name."""
     return (
-        spark.read.options(**_READ_OPTIONS)
+        spark.read.options(**_READ_OPTIONS, multiLine=line_breaks)
         .option("enforceSchema", "false")
         .schema(schema)
         .csv(path)
