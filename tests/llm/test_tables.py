@@ -93,6 +93,16 @@ def test_site_lines(spark):
     assert got[102] == got[103] == ("a.org", 0, 0, "")
 
 
+@pytest.mark.parametrize("size", [2, 4, 30, 300])
+def test_the_share_of_pages_decides_on_sites_of_any_size(spark, size):
+    lines = lambda i: ["menu", f"own {i}"] + ["notice"] * (i < size * 0.14) + ["rare"] * (i < size * 0.07)
+    rows = [(i, f"http://a.org/{i}", "<br>".join(lines(i))) for i in range(size)] + [(size, "http://b.org/", "menu")]
+    got = {r.page_id: r.text.split("\n") for r in site_lines.clean_pages(pages(spark, rows)).collect()}
+    # On the smallest sites only one page has the notice, so it isn't repeated.
+    gone = {"menu", "notice"} if size > 4 else {"menu"}
+    assert got == {i: [x for x in lines(i) if x not in gone] for i in range(size)} | {size: ["menu"]}
+
+
 def plain_top(rows, queries, k):
     found = []
     for q, v in rows:

@@ -30,13 +30,13 @@ def html_lines(html: Column) -> Column:
     return F.filter(F.transform(parts, lambda x: F.trim(F.regexp_replace(x, "<[^>]*>", ""))), lambda x: x != "")
 
 
-def drop_site_lines(lines: DataFrame, most: float = 0.02, least_pages: int = 5) -> DataFrame:
+def drop_site_lines(lines: DataFrame, most: float = 0.1) -> DataFrame:
     """``lines`` without those that more than ``most`` of their site's pages have.
 
     ``lines`` holds ``page_id``, ``site`` and ``lines`` (array of string).  A line
-    counts once for each page and must stand on ``least_pages`` pages at least, so
-    that small sites keep theirs.  Pages with a missing or empty site belong to
-    none and keep all lines.  Returns ``page_id``, ``site``, ``n_lines``,
+    counts once for each page.  The share decides on sites of any size; a line that
+    only one page has is repeated nowhere and stays.  Pages with a missing or empty
+    site belong to none and keep all lines.  Returns ``page_id``, ``site``, ``n_lines``,
     ``n_dropped`` and the remaining ``text``, one row for each row of ``lines``.
 
     A site has at most 1 / ``most`` times as many frequent lines as its pages have
@@ -44,7 +44,7 @@ def drop_site_lines(lines: DataFrame, most: float = 0.02, least_pages: int = 5)
     """
     hashes = F.transform("lines", lambda x: F.xxhash64(x))
     seen = lines.where("site != ''").select("site", F.explode(F.array_distinct(hashes)).alias("line"))
-    often = seen.groupBy("site", "line").agg(F.count("*").alias("pages")).where(F.col("pages") >= least_pages)
+    often = seen.groupBy("site", "line").agg(F.count("*").alias("pages")).where("pages > 1")
     sites = lines.where("site != ''").groupBy("site").agg(F.count("*").alias("site_pages"))
     frequent = often.join(sites, "site").where(F.col("pages") > most * F.col("site_pages"))
     lists = stored(frequent.groupBy("site").agg(F.collect_set("line").alias("frequent")))
@@ -62,9 +62,9 @@ def drop_site_lines(lines: DataFrame, most: float = 0.02, least_pages: int = 5)
     )
 
 
-def clean_pages(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html", **limits: float) -> DataFrame:
+def clean_pages(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html", most: float = 0.1) -> DataFrame:
     """The text of HTML pages without their hosts' boilerplate: see :func:`drop_site_lines`."""
     site, _ = url_parts(F.col(url_col))
     return drop_site_lines(
-        pages.select(F.col(id_col).alias("page_id"), site.alias("site"), html_lines(F.col(html_col)).alias("lines")), **limits
+        pages.select(F.col(id_col).alias("page_id"), site.alias("site"), html_lines(F.col(html_col)).alias("lines")), most
     )
