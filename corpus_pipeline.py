@@ -29,7 +29,7 @@ def drop_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFr
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """One document, the first, of each group of near-duplicates."""
-    return keep_rows(docs, simhash.near_duplicates(docs).where("doc_id <=> component_id"), "doc_id")
+    return simhash.drop_near_duplicates(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

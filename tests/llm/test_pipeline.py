@@ -60,6 +60,12 @@ def test_one_of_each_near_group_stays(spark, tables):
     assert after[1] == 1 and not after[700] and after[703] == after[None] == 1
 
 
+def test_an_unrelated_text_with_the_id_of_a_near_copy_stays(spark, tables):
+    folder, docs = tables
+    few = docs.where("doc_id in (1, 2, 700)").withColumn("doc_id", F.when(F.col("doc_id") == 1, 1).otherwise(2).cast("long"))
+    assert ids(STAGES["SimHash near-dedup"](spark, few, folder)) == Counter([1, 2])
+
+
 def test_mix_repeats_documents_and_the_last_stage_encodes_them(spark, tables):
     folder, docs = tables
     mixed = STAGES[MIX](spark, docs, folder)

@@ -81,6 +81,16 @@ def test_near_duplicates_equal_all_pairs(corpus):
     assert sorted(tuple(r) for r in got) == sorted((i, f"{p:016x}", groups[i]) for i, p in prints.items())
 
 
+def test_texts_that_share_an_id_are_grouped_apart(spark):
+    words = [" ".join(f"{w}{i}" for i in range(300)) for w in "abc"]
+    rows = [(1, words[0]), (2, words[0].upper()), (2, words[1]), (3, words[2]), (3, words[2]), (None, words[1].upper())]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    got = [(r.doc_id, r.component_id) for r in simhash.near_duplicates(frame).collect()]
+    assert Counter(got) == Counter([(1, 1), (2, 1), (2, 2), (3, 3), (3, 3), (None, 2)])
+    left = simhash.drop_near_duplicates(frame)
+    assert sorted(map(tuple, left.collect())) == [(1, words[0]), (2, words[1]), (3, words[2])]
+
+
 def test_large_sets_of_like_fingerprints_keep_every_link(spark):
     near = [1 << i | 1 << j for i in range(16) for j in range(i)]  # all equal under some masks
     apart = [p ^ 0x7FFF000000000000 for p in near[:50]]

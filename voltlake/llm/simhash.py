@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from voltlake.llm.common import stored
+from voltlake.llm.common import as_row, stored
 from voltlake.llm.components import connected_components
 
 BITS = 64
@@ -63,17 +63,20 @@ def text_fingerprint(text: bytes | None, shingle: int = 3) -> int:
 
 
 def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 3) -> DataFrame:
-    """``doc_id`` and ``fingerprint`` (64 bits as a long), one row for each row of ``docs``."""
+    """``doc_id``, ``fingerprint`` (64 bits as a long) and ``text_hash``, one row for each row of ``docs``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for start in range(0, whole.num_rows, _ROWS_AT_ONCE):
                 batch = whole.slice(start, _ROWS_AT_ONCE)
                 prints = np.array([text_fingerprint(t.as_py(), shingle) for t in batch.column(1)], dtype=np.uint64)
-                yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(prints.view(np.int64))], ["doc_id", "fingerprint"])
+                columns = [batch.column(0), pa.array(prints.view(np.int64)), batch.column(2)]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "fingerprint", "text_hash"])
 
-    own = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("binary").alias("text"))
-    return own.mapInArrow(run, "doc_id long, fingerprint long")
+    own = docs.select(
+        F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("binary").alias("text"), F.xxhash64(text_col).alias("text_hash")
+    )
+    return own.mapInArrow(run, "doc_id long, fingerprint long, text_hash long")
 
 
 def _signed(bits: int) -> int:
@@ -119,6 +122,22 @@ def near_links(prints: DataFrame, distance: int = 2) -> DataFrame:
     return compared.select(F.col("node").alias("a"), F.col("other").alias("b")).unionByName(gathered)
 
 
+def _first_rows(prints: DataFrame, distance: int) -> DataFrame:
+    """The first row of the group that each ``fingerprint`` is in: ``first``, a struct of ``doc_id`` and ``text_hash``.
+
+    Fingerprints are linked, not ids, so different texts that share an id stay apart.
+    The row with the smallest id is first; rows without an id come last.
+    """
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")
+    distinct = stored(prints.groupBy("fingerprint").agg(F.min(row).alias("least")))
+    found = connected_components(near_links(distinct.select(F.col("fingerprint").alias("node"), "fingerprint"), distance))
+    groups = distinct.join(found, F.col("fingerprint") == F.col("node"), "left").select(
+        "fingerprint", "least", F.coalesce("component", "fingerprint").alias("component")
+    )
+    firsts = groups.groupBy("component").agg(F.min("least").alias("first"))
+    return groups.join(firsts, "component").select("fingerprint", "first")
+
+
 def near_duplicates(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 3, distance: int = 2
 ) -> DataFrame:
@@ -127,16 +146,35 @@ def near_duplicates(
     Returns ``doc_id``, ``fingerprint`` (long) and ``component_id``, the smallest
     id of the group, one row for each row of ``docs``; other columns are left out.
     Missing texts count as empty; all texts without words have fingerprint 0 and
-    are linked like others.  Rows with a null id are in no group of their own: they
-    get the group of their fingerprint, which is null if they are alone in it.
+    are linked like others.  Rows with a null id are linked too; a group that has no
+    other rows has a null ``component_id``.
     """
     prints = stored(fingerprints(docs, id_col, text_col, shingle))
-    distinct = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")))
-    found = connected_components(near_links(distinct.where("node is not null"), distance))
-    groups = distinct.join(found, "node", "left").select(
-        "fingerprint", F.coalesce("component", "node").alias("component_id")
+    return prints.join(_first_rows(prints, distance), "fingerprint").select(
+        "doc_id", "fingerprint", F.col("first.doc_id").alias("component_id")
     )
-    return prints.join(groups, "fingerprint").select("doc_id", "fingerprint", "component_id")
+
+
+def drop_near_duplicates(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 3, distance: int = 2
+) -> DataFrame:
+    """``docs`` with one row, the first by id, of each group that :func:`near_duplicates` finds.
+
+    Rows are told apart by id and text, so ids may repeat.
+    """
+    prints = stored(fingerprints(docs, id_col, text_col, shingle))
+    firsts = _first_rows(prints, distance).select(
+        F.col("first.doc_id").alias("_first"), F.col("first.text_hash").alias("_first_hash")
+    ).distinct()
+    first = F.col("doc_id").eqNullSafe(F.col("_first")) & (F.col("text_hash") == F.col("_first_hash"))
+    kept = stored(prints.join(firsts, first, "left_semi").groupBy("doc_id", "text_hash").agg(F.count("*").alias("n")))
+    rows = docs.select(as_row(docs), F.col(id_col).cast("long").alias("_id"), F.xxhash64(text_col).alias("_hash"))
+    same = F.col("_id").eqNullSafe(F.col("doc_id")) & (F.col("_hash") == F.col("text_hash"))
+    left = rows.join(kept.where("n = 1"), same, "left_semi")
+    repeated = kept.where("n > 1")
+    if not repeated.isEmpty():
+        left = left.unionByName(rows.join(repeated, same, "left_semi").dropDuplicates(["_id", "_hash"]))
+    return left.select("_row.*")
 
 
 def fingerprint_text(fingerprint: str = "fingerprint"):
