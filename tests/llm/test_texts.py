@@ -212,6 +212,16 @@ def test_mix_repeats_whole_rows(corpus):
     assert Counter(r.doc_id for r in mixed.collect()) == Counter({k: v for k, v in counts.items() if v})
 
 
+def test_mix_lets_sources_take_turns(spark):
+    rows = [(i, " ".join(["word"] * 256), f"s{i // 200}") for i in range(600)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    read = [r.source for r in mixture.mix(frame, (3, 1, 2), 0.5).collect()]
+    assert Counter(read) == {"s0": 150, "s1": 50, "s2": 100}
+    points = [slot * mixture.GOLDEN % 1 for slot in range(100)]
+    turns = ["s0" if p < 1 / 2 else "s1" if p < 2 / 3 else "s2" for p in points]
+    assert read[:200] == [s for s in turns for _ in range(2)]  # a slot holds two of these texts
+
+
 def test_empty_tables(spark, nothing):
     tokens = byte_bpe.read_ranks(spark, byte_bpe.vocabulary_path())
     assert byte_bpe.digests(byte_bpe.decode(byte_bpe.encode(nothing, tokens), tokens)).count() == 0

@@ -108,6 +108,7 @@ def _blocks(rows: DataFrame, sources: DataFrame, slot_words: int, seed: int) ->
     )
     return cut.selectExpr(
         "number", "block", "doc_id", "row", "epoch",
+        f"greatest(first - block * {slot_words}, 0L) as slot_word",
         f"greatest(first, block * {slot_words}) - first as first_word",
         f"least(last, (block + 1) * {slot_words}) - greatest(first, block * {slot_words}) as words",
     )
@@ -137,11 +138,12 @@ def _slots(sources: DataFrame, slot_words: int) -> DataFrame:
 
 
 def schedule(rows: DataFrame, sources: DataFrame, slot_words: int = 512, seed: int = 7) -> DataFrame:
-    """What the mix reads, in the order of ``slot``.
+    """What the mix reads, in the order of ``slot`` and ``slot_word``.
 
     ``rows`` and ``sources`` come from :func:`measure` and :func:`plan_sources`.
-    Returns ``slot``, ``row``, ``doc_id``, ``epoch`` (0 when the source is read for
-    the first time), ``first_word`` and ``words``: the part of the text that is read.
+    Returns ``slot``, ``slot_word`` (where in the slot the text begins), ``row``,
+    ``doc_id``, ``epoch`` (0 when the source is read for the first time), ``first_word``
+    and ``words``: the part of the text that is read.
     """
     blocks = _blocks(rows, sources, slot_words, seed)
     return blocks.join(_slots(sources, slot_words), ["number", "block"]).drop("number", "block")
@@ -165,15 +167,22 @@ def mixed_words(docs: DataFrame, weights: Sequence[int], share: float = 1.0, mos
 
 
 def mix(docs: DataFrame, weights: Sequence[int], share: float = 1.0, most: float = 2.0, **columns: str) -> DataFrame:
-    """``docs`` as the mix reads them: each row as often as it is read, rounded to whole texts.
+    """``docs`` in the order in which the mix reads them: each row as often as it is read, rounded to whole texts.
 
-    Of each source one text at most is read in part.  A text without words adds
-    nothing to the mix and isn't in it.  Rows that share an id are read alike.
+    A text stands where its reading begins, so sources take turns over partitions
+    and within them.  Of each source one text at most is read in part.  A text
+    without words adds nothing to the mix and isn't in it.  Rows that share an id
+    are read alike.
     """
-    counts = mixed_words(docs, weights, share, most, **columns).where("taken > 0")
-    times = counts.groupBy(F.col("doc_id").alias("_read")).agg(
-        F.max(F.round(F.col("taken") / F.col("size"))).cast("int").alias("_times")
+    measured = measure(docs, **columns)
+    plan = schedule(measured, plan_sources(measured, weights, share, most))
+    readings = plan.groupBy("row", "doc_id", "epoch").agg(
+        F.sum("words").alias("words"), F.min(F.struct("slot", "slot_word")).alias("begin")
     )
+    whole = readings.join(measured.select("row", "size"), "row").where("2 * words >= size")
+    begins = whole.groupBy(F.col("doc_id").alias("_read"), "epoch").agg(F.min("begin").alias("_begin"))
+    places = begins.groupBy("_read").agg(F.collect_list("_begin").alias("_begins"))
     rows = docs.select(as_row(docs), F.col(columns.get("id_col", "doc_id")).alias("_id"))
-    read = rows.join(times.where("_times > 0"), F.col("_id").eqNullSafe(F.col("_read")))
-    return read.withColumn("_time", F.explode(F.sequence(F.lit(1), "_times"))).select("_row.*")
+    read = rows.join(places, F.col("_id").eqNullSafe(F.col("_read"))).select("_row", F.explode("_begins").alias("_begin"))
+    order = ["_begin.slot", "_begin.slot_word"]
+    return read.repartitionByRange(*order).sortWithinPartitions(*order).select("_row.*")
