@@ -131,6 +131,17 @@ def test_one_of_repeated_rows_is_kept(spark):
     assert sorted(map(tuple, left.collect())) == [(1, "a"), (1, "b"), (1, "c")]
 
 
+def test_dedup_joins_no_texts_by_shuffle(spark, corpus):
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")
+    try:
+        plan = exact_dedup.drop_duplicates(corpus[1])._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(threshold, before)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan
+
+
 def plain_removal(texts: dict[int, bytes], length: int) -> dict[int, tuple]:
     seen = Counter(t[i : i + length] for t in texts.values() for i in range(len(t) - length + 1))
     found = {}

@@ -57,13 +57,11 @@ def drop_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """``docs`` with one row for each different text, the one that :func:`duplicate_groups` keeps.
 
     Of rows that share both id and text one stays, whatever their other columns hold.
+    Rows whose text is surely unique pass straight through.  Only the others are
+    shuffled, after each task has dropped all but one of its own equal texts.
     """
-    groups = duplicate_groups(docs, id_col, text_col).where("doc_id <=> keep_id")
-    kept = stored(groups.groupBy("doc_id", F.unhex("text_sha256").alias("digest")).agg(F.count("*").alias("n")))
-    rows = docs.select(as_row(docs), F.col(id_col).alias("_id"), _digest(text_col).alias("_digest"))
-    same = F.col("_id").eqNullSafe(F.col("doc_id")) & (F.col("_digest") == F.col("digest"))
-    left = rows.join(kept.where("n = 1"), same, "left_semi")
-    repeated = kept.where("n > 1")
-    if not repeated.isEmpty():
-        left = left.unionByName(rows.join(repeated, same, "left_semi").dropDuplicates(["_id", "_digest"]))
-    return left.select("_row.*")
+    keys = stored(docs.select(_digest(text_col).alias("_digest")))
+    rows = docs.select(as_row(docs), F.struct(F.col(id_col)).alias("_id"), _digest(text_col).alias("_digest"))
+    marked = mark_suspects(rows, "_digest", keys.count(), keys=keys)
+    repeated = marked.where("suspect").groupBy("_digest").agg(F.max_by("_row", "_id").alias("_row"))
+    return marked.where("not suspect").select("_row.*").unionByName(repeated.select("_row.*"))
