@@ -207,6 +207,18 @@ def test_token_counts_across_blocks(spark, workdir, monkeypatch, block, width, w
     assert got == expected
 
 
+def test_windows_over_a_file_hold_no_lengths(spark, workdir):
+    np.array([1, 2, 99, 3, 99], dtype="<u2").tofile(f"{workdir}/a.bin")
+    plans = [token_files.count_tokens(spark, workdir, 99)._jdf.queryExecution().optimizedPlan()]
+    windows = []
+    while plans:
+        plan = plans.pop()
+        plans += [plan.children().apply(i) for i in range(plan.children().size())]
+        if plan.nodeName() == "Window":
+            windows.append(plan.output().mkString(" "))
+    assert windows and not any("lengths#" in w for w in windows)
+
+
 def test_files_cut_within_a_token_are_an_error(spark, workdir):
     with open(f"{workdir}/cut", "wb") as f:
         f.write(b"123")

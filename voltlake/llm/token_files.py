@@ -18,6 +18,8 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from voltlake.llm.common import stored
+
 #: Tokens in a block.
 BLOCK = 1 << 20
 
@@ -92,18 +94,25 @@ def count_tokens(spark: SparkSession, folder: str, separator: int, width: int =
     if not large.isEmpty():
         blocks = blocks.unionByName(_scan_ranges(large, separator, width, block))
 
+    # A file's windows hold a few numbers for each block; the lengths stay out of them.
+    blocks = stored(blocks)
+    size = F.col("rest") + F.aggregate("lengths", F.lit(0).cast("long"), lambda a, x: a + x + 1)
+    edges = blocks.select("path", "block", "start", "ended", "rest", size.alias("size"))
     order = Window.partitionBy("path").orderBy("block")
     before = order.rowsBetween(Window.unboundedPreceding, -1)
     # Blocks without a separator carry on what is open; a later separator closes it.
     stretch = F.coalesce(F.sum(F.when(F.col("ended") > 0, 1).otherwise(0)).over(before), F.lit(0))
-    marked = blocks.withColumn("stretch", stretch).withColumn("position", F.coalesce(F.sum("ended").over(before), F.lit(0)))
+    marked = edges.withColumn("stretch", stretch).withColumn("position", F.coalesce(F.sum("ended").over(before), F.lit(0)))
     rests = marked.withColumn("carried", F.coalesce(F.lag("rest").over(order), F.lit(0)))
     within = Window.partitionBy("path", "stretch").orderBy("block")
     open_ = rests.withColumn("open", F.sum("carried").over(within))
     last = F.lead("block").over(order).isNull()
     ends = open_.withColumn("last", last)
 
-    closed = ends.select("path", "start", "position", "open", F.posexplode("lengths").alias("nth", "length"))
+    found = blocks.where("ended > 0").select("path", "block", "lengths")
+    closed = found.join(ends.select("path", "block", "start", "position", "open"), ["path", "block"]).select(
+        "path", "start", "position", "open", F.posexplode("lengths").alias("nth", "length")
+    )
     # A document starts after the separators and documents before it.
     gaps = F.sum(F.col("length") + 1).over(
         Window.partitionBy("path", "start").orderBy("nth").rowsBetween(Window.unboundedPreceding, -1)
@@ -116,8 +125,7 @@ def count_tokens(spark: SparkSession, folder: str, separator: int, width: int =
         (F.col("length") + F.when(F.col("nth") == 0, F.col("open")).otherwise(0)).alias("n_tokens"),
     )
     left = F.col("rest") + F.when(F.col("ended") == 0, F.col("open")).otherwise(0)
-    size = F.when(F.col("ended") == 0, F.col("rest")).otherwise(F.col("rest") + F.aggregate("lengths", F.lit(0).cast("long"), lambda a, x: a + x + 1))
     unended = ends.where(F.col("last") & (left > 0)).select(
-        "path", (F.col("position") + F.col("ended")).alias("position"), (F.col("start") + size - left).alias("first_token"), left.alias("n_tokens")
+        "path", (F.col("position") + F.col("ended")).alias("position"), (F.col("start") + F.col("size") - left).alias("first_token"), left.alias("n_tokens")
     )
     return documents.unionByName(unended)
