@@ -10,7 +10,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltlake.llm import byte_bpe, exact_dedup, inner_product, link_trust, mixture, repeats, rule_ensemble, simhash, site_lines
+from voltlake.llm import (
+    byte_bpe, chat_format, exact_dedup, fill_middle, filter_audit, inner_product, link_trust, mixture, repeats, rule_ensemble, simhash, site_lines,
+)
+from voltlake.llm.common import SPACE
 from voltlake.sources.tables import load
 
 #: Verdicts on hosts and paths; the longest that fits a url decides.
@@ -94,3 +97,52 @@ def remove_repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
 def duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Which document stays of each group of equal texts, and how large the group is."""
     return exact_dedup.duplicate_groups(load(spark, source_dir, "documents"))
+
+
+def rearrange_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Half of all documents with their middle at the end, and a digest of what each is restored to."""
+    made = fill_middle.restored(fill_middle.fill_in_middle(load(spark, source_dir, "documents")))
+    return made.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"), F.sha2("restored", 256).alias("restored_sha256"),
+    )
+
+
+def conversation_digests(conversations: DataFrame) -> DataFrame:
+    """Format conversations and read back turns and learned text, one row for each conversation."""
+    made = chat_format.format_conversations(conversations).select(
+        "conv_id", chat_format.formatted().alias("formatted"), chat_format.learned_text().alias("learned")
+    )
+    read = made.select("*", chat_format.read_turns(F.col("formatted")).alias("turns"))
+    lines = F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
+    return read.select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        F.char_length("learned").cast("long").alias("loss_chars"),
+        F.sha2("learned", 256).alias("loss_sha256"),
+        F.char_length("formatted").cast("long").alias("formatted_chars"),
+    )
+
+
+def text_faults(text: Column) -> dict[str, Column]:
+    """Filters on a single text by letter: too short, repetitive, shouting, or with symbols of code and markup."""
+    text = F.coalesce(text, F.lit(""))
+    words = F.filter(F.split(text, f"[{SPACE}]+"), lambda w: w != "")
+    capitals = F.char_length(F.regexp_replace(text, "[^A-Z]+", ""))
+    return {
+        "A": F.size(words) < 200,
+        "B": 100 * F.size(F.array_distinct(words)) < 50 * F.size(words),
+        "C": 100 * capitals.cast("long") > 2 * F.char_length(text),
+        "D": text.rlike(r"[#$%&*|]"),
+    }
+
+
+def audit_filters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What each of five filters removes from each source, at every step of every order; E drops copies."""
+    faults = text_faults(F.col("text"))
+    labels = load(spark, source_dir, "labels")
+    tags = {"good": F.col("quality") == 1, "toxic": F.col("toxic") == 1}
+    source = F.coalesce(F.col("source"), F.lit(""))
+    counts = filter_audit.count_fails(load(spark, source_dir, "documents"), list(faults.values()), labels, tags, source)
+    return filter_audit.audit_orders(counts, [*faults, "E"], list(tags))
