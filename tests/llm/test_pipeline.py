@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from voltlake.llm import rule_ensemble
 from tests.llm.conftest import SCHEMA
 
 STAGES = dict(corpus_pipeline.STAGES)
@@ -46,6 +47,16 @@ def test_bad_documents_go_and_good_ones_stay(spark, tables):
     assert found == {i for i in range(600) if i % 3}
 
 
+def test_each_document_is_judged_by_its_own_text(spark, tables):
+    folder, docs = tables
+    # Made up: good and bad texts that share ids, or have none.
+    shared = docs.where("doc_id < 600").withColumns({"n_chars": F.col("doc_id"), "doc_id": F.when(F.col("doc_id") % 2 == 0, F.floor(F.col("doc_id") / 6))})
+    model = rule_ensemble.learn_quality(docs, spark.read.parquet(f"{folder}/labels.parquet"), F.lit(False))
+    kept = rule_ensemble.keep_good(shared, model, 0.7)
+    assert Counter(r.n_chars for r in kept.collect()) == Counter(i for i in [*range(600), 4] if i % 3)
+    assert "Join" not in kept._jdf.queryExecution().toString()
+
+
 def test_one_of_each_text_stays(spark, tables):
     folder, docs = tables
     before, after = ids(docs), ids(STAGES["exact dedup"](spark, docs, folder))

@@ -60,6 +60,23 @@ def test_distrust_follows_links_backwards_and_trust_forwards(spark):
     assert got[5].distrust > got[6].distrust > 0 and got[7].trust is None
 
 
+def test_neighbours_of_a_blocked_subdomain_stay_allowed(spark):
+    link = '<a href="{}">x</a>'.format
+    rows = [
+        (1, "http://bad.blogs.net/x/", None),
+        (2, "http://calm.blogs.net/a", None),
+        (3, "http://bad.city.uk/x/", None),
+        (4, "http://other.city.uk/a", None),
+        (5, "http://fan.net/a", link("http://bad.blogs.net/")),
+        (6, "http://blogs.net/good/", None),
+    ]
+    rules = (("block", "bad.blogs.net/x"), ("block", "bad.city.uk/x"), ("allow", "blogs.net/good"))
+    got = {r.page_id: r for r in link_trust.judge_urls(pages(spark, rows), rules).collect()}
+    assert [got[i].verdict for i in range(1, 7)] == ["block", "allow", "block", "allow", "block", "allow"]
+    assert got[2].trust > 0 == got[2].distrust and got[4].distrust is None
+    assert link_trust.judge_urls(pages(spark, []), rules).count() == 0
+
+
 def test_spread_equals_power_iteration(spark):
     rng = random.Random(3)
     links = {(f"h{rng.randrange(12)}", f"h{rng.randrange(12)}"): rng.randint(1, 5) for _ in range(40)}
@@ -103,6 +120,28 @@ def test_the_share_of_pages_decides_on_sites_of_any_size(spark, size):
     assert got == {i: [x for x in lines(i) if x not in gone] for i in range(size)} | {size: ["menu"]}
 
 
+def test_site_lines_equal_a_plain_count(spark):
+    """Invented pages, some served under several urls, one very long."""
+    rng = random.Random(6)
+    rows = []
+    for i in range(300):
+        lines = [f"line {min(rng.randrange(60), rng.randrange(60))}" for _ in range(rng.randint(0, 9))]
+        rows += [(1000 * n + i, f"http://s{i % 7}.org/{n}/{i}", "<p>".join(lines)) for n in range(rng.choice([1, 1, 1, 3]))]
+    rows += [(9000, "http://s0.org/long", "<br>".join(f"part {i}" for i in range(50_000))), (9001, "http://two.org/a", "same"), (9002, "http://two.org/b", "same")]
+    sites = defaultdict(set)
+    cut = lambda html: tuple(x for x in html.replace("<br>", "<p>").split("<p>") if x)
+    for _, url, html in rows:
+        sites[url.split("/")[2]].add(cut(html))
+    expected = {}
+    for page_id, url, html in rows:
+        site = sites[url.split("/")[2]]
+        count = Counter(x for lines in site for x in set(lines))
+        expected[page_id] = "\n".join(x for x in cut(html) if count[x] < 2 or count[x] <= 0.1 * len(site))
+    got = {r.page_id: r.text for r in site_lines.clean_pages(pages(spark, rows)).collect()}
+    assert got == expected and got[9001] == "same"
+    assert site_lines.clean_pages(pages(spark, [])).count() == 0
+
+
 def plain_top(rows, queries, k):
     found = []
     for q, v in rows:
@@ -125,6 +164,17 @@ def test_top_products_equal_all_products(spark, monkeypatch, block):
     assert sorted(map(tuple, got.collect())) == plain_top(rows, set(range(0, 4000, 100)), 10)
 
 
+def test_scores_are_exact_beyond_the_precision_of_doubles(spark):
+    rng = random.Random(9)
+    rows = [(i, [10**8 + rng.randrange(1000) for _ in range(9)]) for i in range(700)] + [(100, [1] * 9)]
+    rows = [r for i, r in enumerate(rows) if r[0] != 100 or i == 700]
+    frame = spark.createDataFrame(rows, "vec_id long, vector array<long>")
+    got = inner_product.top_products(frame, F.col("vec_id") % 100 == 0, 10)
+    assert sorted(map(tuple, got.collect())) == plain_top(rows, set(range(0, 700, 100)), 10)
+    with pytest.raises(Exception, match="64-bit"):
+        inner_product.top_products(frame.selectExpr("vec_id", "transform(vector, x -> 100 * x) as vector"), F.lit(True)).collect()
+
+
 def test_pruning_keeps_every_vector_that_scores_enough():
     rng = np.random.default_rng(1)
     vectors = rng.normal(size=(4000, 6)) * rng.uniform(1, 3, size=(4000, 1))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import os
+import random
 import re
 from collections import Counter, defaultdict
 
@@ -12,6 +13,7 @@ import tiktoken
 import xxhash
 
 from voltlake.llm import byte_bpe, components, exact_dedup, mixture, repeats, simhash
+from voltlake.llm.common import join_groups
 
 
 def lower(text: str | None) -> str:
@@ -170,6 +172,30 @@ def test_repeated_passages_equal_a_count_of_all_strings(corpus, monkeypatch):
     assert removal(frame, 200) == expected
 
 
+def test_strings_that_differ_in_one_bit_have_names_of_their_own(spark, nothing):
+    text = bytearray(random.Random(3).randbytes(200))
+    names = {int(repeats.string_names(bytes(text), 200)[0][0])}
+    for bit in range(8 * len(text)):
+        text[bit // 8] ^= 1 << bit % 8
+        names.add(int(repeats.string_names(bytes(text), 200)[0][0]))
+        text[bit // 8] ^= 1 << bit % 8
+    assert len(names) == 1 + 8 * len(text)
+
+    # Made up: 199 shared bytes, then different ones.
+    shared = "".join(random.Random(4).choices("abcdefgh ", k=199))
+    texts = {i: shared[i // 2 :] + "x" * (i // 2) + end for i, end in enumerate(["b", "\u2019", "C", "\u00e9"])}
+    frame = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    assert removal(frame, 200) == {i: (len(t.encode()), [], t.encode()) for i, t in texts.items()}
+
+
+def test_groups_of_any_size_meet_their_rows(spark):
+    rows = spark.createDataFrame([(i % 7 if i > 900 else 0, i) for i in range(1000)], "k long, i long")
+    sizes = rows.groupBy("k").count()
+    for n_rows in (1000, 20_000, 10**9):  # all groups are large, one is, none is
+        joined = join_groups(rows, sizes, ["k"], "count", n_rows)
+        assert Counter(map(tuple, joined.select("k", "i", "count").collect())) == Counter(map(tuple, rows.join(sizes, "k").select("k", "i", "count").collect()))
+
+
 def test_runs_of_pieces_cover_every_string_once(monkeypatch):
     text = (b"some words here and there " * 30) + bytes(range(256)) * 3
     monkeypatch.setattr(repeats, "_PIECE", 300)
@@ -193,14 +219,15 @@ def test_mix_takes_each_target_and_no_text_too_often(corpus):
     total, taken, target = Counter(), Counter(), {}
     for doc_id, words in size.items():
         total[source[doc_id]] += words
-    for doc_id, words, all_words, wanted, took in got:
+    for doc_id, words, all_words, wanted, took, slot in got:
+        assert (slot is None) == (took == 0)
         assert words == size[doc_id] and all_words == total[source[doc_id]] and 0 <= took <= 2 * words
         taken[source[doc_id]] += took
         target[source[doc_id]] = wanted
     order = sorted(total, key=lambda s: (s is None, s or ""))
     assert [target[s] for s in order] == mixture.targets([(s, total[s]) for s in order], (3, 1, 2), 1.5, 2.0)
     assert all(taken[s] == int(target[s]) for s in order)
-    assert sorted(got) == sorted(tuple(r) for r in mixture.mixed_words(frame.repartition(3), (3, 1, 2), 1.5, 2.0).collect())
+    assert Counter(got) == Counter(tuple(r) for r in mixture.mixed_words(frame.repartition(3), (3, 1, 2), 1.5, 2.0).collect())
 
 
 def test_schedule_stays_close_to_the_shares_all_along(corpus):

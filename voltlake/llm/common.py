@@ -10,6 +10,9 @@ from voltlake.session import ensure_checkpoint_dir
 #: White space as ASCII text has it: blank, tab, line feed, vertical tab, form feed, carriage return.
 SPACE = r"\x20\x09-\x0D"
 
+#: A group is large if it holds more than one in so many rows.
+_LARGE_GROUPS = 1000
+
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
@@ -44,8 +47,14 @@ def as_row(df: DataFrame, name: str = "_row") -> Column:
     return F.struct(*[df[f"`{c}`"] for c in df.columns]).alias(name)
 
 
-def keep_rows(df: DataFrame, kept: DataFrame, id_col: str) -> DataFrame:
-    """The rows of ``df`` whose id is in ``kept`` (column ``doc_id``), with all their columns."""
-    ids = kept.select(F.col("doc_id").alias("_kept")).distinct()
-    rows = df.select(as_row(df), F.col(id_col).alias("_id"))
-    return rows.join(ids, F.col("_id").eqNullSafe(F.col("_kept")), "left_semi").select("_row.*")
+def join_groups(rows: DataFrame, groups: DataFrame, on: list[str], size: str, n_rows: int) -> DataFrame:
+    """``rows`` with what ``groups`` says of their group, where one group may hold much of all rows.
+
+    ``size`` is the number of rows in a group, of ``n_rows`` in all.  Fewer than
+    ``_LARGE_GROUPS`` groups can hold more than that part of them.  These are broadcast, so
+    that their rows stay where they are; only rows of smaller groups are shuffled.
+    """
+    large = F.col(size) * _LARGE_GROUPS > n_rows
+    few = stored(groups.where(large))
+    rest = rows.join(F.broadcast(few.select(*on)), on, "left_anti").join(groups.where(~large), on)
+    return rows.join(F.broadcast(few), on).unionByName(rest)

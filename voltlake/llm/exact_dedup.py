@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from voltlake.llm.common import as_row, ascii_lower, stored
+from voltlake.llm.common import as_row, ascii_lower, join_groups, stored
 from voltlake.llm.repeat_filter import mark_suspects
 
 
@@ -34,12 +34,13 @@ def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
             F.monotonically_increasing_id().alias("row"),
         )
     )
-    marked = mark_suspects(rows, "digest", rows.count())
+    n_rows = rows.count()
+    marked = mark_suspects(rows, "digest", n_rows)
     suspects = marked.where("suspect")
     groups = suspects.groupBy("digest").agg(
         F.max(F.struct("doc_id", "row")).alias("keep"), F.count("*").alias("group_size")
     )
-    grouped = suspects.join(groups, "digest").select(
+    grouped = join_groups(suspects, groups, ["digest"], "group_size", n_rows).select(
         "doc_id",
         F.col("keep.doc_id").alias("keep_id"),
         "group_size",

@@ -32,14 +32,25 @@ COORDINATE_FROM = 0.6
 #: Coordinates that are compared, and vectors scored to have a threshold to begin with.
 FOCUS = 3
 _FIRST = 512
+#: Sums of products below these are exact as doubles and as 64-bit integers.
+_EXACT_DOUBLE, _EXACT_LONG = 2.0**53, 2.0**62
 
 
 def search_block(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int) -> list[tuple[int, np.ndarray, np.ndarray]]:
-    """The k best vectors of one block for each query: (query, ids, scores), ties to smaller ids."""
+    """The k best vectors of one block for each query: (query, ids, scores), ties to smaller ids.
+
+    All parts are whole numbers.  Products are summed as doubles while those are exact, else as
+    64-bit integers; beyond these is an error.
+    """
     lengths = np.sqrt((vectors * vectors).sum(axis=1))
     order = np.argsort(-lengths, kind="stable")
     vectors, ids, lengths = vectors[order], ids[order], lengths[order]
-    first = vectors[:_FIRST] @ queries.T
+    largest = lengths[0] * np.sqrt((queries * queries).sum(axis=1).max())
+    if largest >= _EXACT_LONG:
+        raise ValueError("inner products don't fit in 64-bit integers")
+    number = np.float64 if largest < _EXACT_DOUBLE else np.int64
+    asked, held = queries.astype(number), vectors.astype(number)
+    first = held[:_FIRST] @ asked.T
     rest = vectors[_FIRST:]
     rest_lengths = lengths[_FIRST:]
     directions = np.divide(rest, rest_lengths[:, None], out=np.zeros_like(rest), where=rest_lengths[:, None] > 0)
@@ -50,10 +61,10 @@ def search_block(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray
         others = of != query_id
         scores, of = scores[others], of[others]
         if len(rest):
-            least = np.partition(scores, -k)[-k] if len(scores) >= k else -np.inf
+            least = float(np.partition(scores, -k)[-k]) if len(scores) >= k else -np.inf
             near = _candidates(query, least, columns, rest_lengths)
             near = near[ids[_FIRST:][near] != query_id]
-            scores = np.concatenate([scores, rest[near] @ query])
+            scores = np.concatenate([scores, held[_FIRST:][near] @ asked[n]])
             of = np.concatenate([of, ids[_FIRST:][near]])
         best = np.lexsort((of, -scores))[:k]
         found.append((int(query_id), of[best], scores[best]))
@@ -138,7 +149,7 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 10, id_col: str
                     [
                         pa.array(np.repeat([f[0] for f in found], [len(f[1]) for f in found]).astype(np.int64)),
                         pa.array(np.concatenate([f[1] for f in found])),
-                        pa.array(np.rint(np.concatenate([f[2] for f in found])).astype(np.int64)),
+                        pa.array(np.concatenate([f[2] for f in found]).astype(np.int64)),
                     ],
                     ["query_id", "vec_id", "score"],
                 )

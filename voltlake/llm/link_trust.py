@@ -48,22 +48,19 @@ def fitting_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]]) -
 def host_links(pages: DataFrame) -> DataFrame:
     """``src``, ``dst`` and ``links``: how many pages of one host link to another.
 
-    ``pages`` holds ``host`` and ``html``.  A host and the domain it is part of
-    (``blog.example.org`` and ``example.org``) also count as linked both ways once,
-    since they answer for each other; top-level domains take no part.
+    ``pages`` holds ``host`` and ``html``.  A domain with pages of its own also counts as
+    linking once to each host right below it (``example.org`` to ``blog.example.org``), since it
+    answers for them.  The hosts don't answer for the domain or for each other, so
+    distrust in one of them never reaches the next.
     """
     named = F.array_distinct(F.transform(F.regexp_extract_all(F.coalesce("html", F.lit("")), F.lit(_LINK), F.lit(1)), ascii_lower))
     linked = pages.select(F.col("host").alias("src"), F.explode(named).alias("dst"))
     counted = stored(linked.where("src != '' and src != dst").groupBy("src", "dst").agg(F.count("*").alias("links")))
-    hosts = pages.select("host").distinct().unionByName(counted.select(F.col("dst").alias("host"))).distinct()
-    labels = F.split("host", r"\.")
-    depth = F.greatest(F.size(labels) - 2, F.lit(0))
-    above = F.transform(F.sequence(F.lit(0), depth), lambda i: F.array_join(F.slice(labels, i + 1, F.size(labels)), "."))
-    steps = F.explode(F.arrays_zip(F.slice(above, 1, depth).alias("low"), F.slice(above, 2, F.greatest(depth, F.lit(1))).alias("high")))
-    family = hosts.where(F.size(labels) > 2).select(steps.alias("s")).select("s.low", "s.high").distinct()
-    one = F.lit(1).cast("long").alias("links")
-    up, down = family.select("low", "high", one), family.select("high", "low", one)
-    return counted.union(up).union(down).groupBy("src", "dst").agg(F.sum("links").alias("links"))
+    own = pages.where("host != ''").select("host").distinct()
+    hosts = own.unionByName(counted.select(F.col("dst").alias("host"))).distinct()
+    above = hosts.select(F.regexp_extract("host", r"^[^.]+\.(.+)$", 1).alias("src"), F.col("host").alias("dst"))
+    family = above.join(own.select(F.col("host").alias("src")), "src").select("src", "dst", F.lit(1).cast("long").alias("links"))
+    return counted.unionByName(family).groupBy("src", "dst").agg(F.sum("links").alias("links"))
 
 
 def spread(links: DataFrame, seeds: DataFrame, rounds: int = 12, damping: float = 0.85) -> DataFrame:
@@ -98,14 +95,15 @@ def spread(links: DataFrame, seeds: DataFrame, rounds: int = 12, damping: float
     return score.groupBy("host").agg(of("trust"), of("distrust"))
 
 
-def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], most_distrust: float = 0.5, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
+def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], most_distrust: float = 0.5, least_distrust: float = 0.01, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
     """Allow or block every page by its url.
 
     Returns ``page_id``, ``host``, ``path``, ``rule``, ``verdict``, ``trust`` and
     ``distrust``, one row for each row of ``pages``; other columns are left out.
     The longest fitting rule decides; ``rule`` is null where none fits.  Such a page
     is blocked if distrust is more than ``most_distrust`` of its host's trust and
-    distrust together, and allowed if neither reaches the host.  A missing url or
+    distrust together, and is more than a trace: at least ``least_distrust`` of what a host with
+    blocked pages starts with on average.  A missing url or
     one without ``://`` has an empty host and is allowed.
     """
     host, path = url_parts(F.col(url_col))
@@ -118,7 +116,9 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], most_distrust
     scores = stored(spread(links, seeds))
 
     both = F.col("trust") + F.col("distrust")
-    by_host = F.when(F.col("distrust") > most_distrust * both, "block").otherwise("allow")
+    trace = least_distrust / max(1, seeds.where("distrust > 0").count())
+    distrusted = (F.col("distrust") > most_distrust * both) & (F.col("distrust") >= trace)
+    by_host = F.when(distrusted, "block").otherwise("allow")
     return judged.join(bounded_broadcast(scores, scores.count(), _BROADCAST_HOSTS), "host", "left").select(
         "page_id", "host", "path", F.col("fit.rule").alias("rule"), F.coalesce("fit.verdict", by_host).alias("verdict"), "trust", "distrust"
     )

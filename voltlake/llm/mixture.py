@@ -152,17 +152,18 @@ def schedule(rows: DataFrame, sources: DataFrame, slot_words: int = 512, seed: i
 def mixed_words(docs: DataFrame, weights: Sequence[int], share: float = 1.0, most: float = 2.0, **columns: str) -> DataFrame:
     """How many words the mix takes of each text, repeats counted.
 
-    Returns ``doc_id``, ``size``, ``source_size``, ``target`` and ``taken``, one row
-    for each row of ``docs``; other columns are left out.  A source gives its
+    Returns ``doc_id``, ``size``, ``source_size``, ``target``, ``taken`` and ``first_slot``, the slot
+    of the mix that reads the text first (null if none does), one row for each row of
+    ``docs``; other columns are left out.  A source gives its
     target to the word.  Texts without words give none, and a missing text is one.
     Rows without a source form the last source.  Runs over the same rows agree.
     """
     rows = measure(docs, **columns)
     sources = plan_sources(rows, weights, share, most)
-    taken = schedule(rows, sources).groupBy("row").agg(F.sum("words").alias("taken"))
+    taken = schedule(rows, sources).groupBy("row").agg(F.sum("words").alias("taken"), F.min("slot").alias("first_slot"))
     named = rows.join(F.broadcast(sources), rows["source"].eqNullSafe(sources["source"]))
     return named.join(taken, "row", "left").select(
-        "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken")
+        "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"), "first_slot"
     )
 
 

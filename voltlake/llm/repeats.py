@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from voltlake.llm.common import stored
+from voltlake.llm.common import join_groups, stored
 from voltlake.llm.repeat_filter import mark_suspects
 
 #: Bytes of an anchor.
@@ -43,8 +43,12 @@ _PIECE = 1 << 22
 
 def _joined(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Names for pairs of names."""
-    name = left * _ODD[0] + right
-    name ^= name >> np.uint64(29)
+    return _mixed(left * _ODD[0] + right)
+
+
+def _mixed(name: np.ndarray) -> np.ndarray:
+    """Names spread over all 64 bits.  No two become one: each step can be undone."""
+    name = name ^ (name >> np.uint64(29))
     name *= _ODD[1]
     name ^= name >> np.uint64(32)
     return name
@@ -54,7 +58,7 @@ def string_names(data: bytes, *lengths: int) -> list[np.ndarray]:
     """For each of ``lengths`` (8 at least), the names of all strings of so many bytes in ``data``."""
     size = 8
     names = np.ndarray((max(0, len(data) - 7),), dtype="<u8", buffer=data, strides=(1,)) if len(data) > 7 else np.zeros(0, np.uint64)
-    names = _joined(names, names)
+    names = _mixed(names * _ODD[0])
     found = {}
     while True:
         for n in lengths:
@@ -225,10 +229,12 @@ def repeated_spans(texts: DataFrame, packed: DataFrame, length: int, n_bytes: in
     """``doc_id``, ``tag``, ``start`` and ``strings``: neighbouring strings that also start elsewhere."""
     runs = _runs(texts, length)
     bucketed = stored(mark_suspects(runs, "bucket", n_bytes // ANCHOR, hashes=1).where("suspect").drop("suspect"))
+    n_runs = bucketed.count()
     contents = bucketed.groupBy("bucket", "content").agg(
         F.count("*").alias("times"), F.min(F.struct("doc_id", "tag", "start", "strings")).alias("at")
     )
-    whole = bucketed.join(contents.where("times > 1").select("bucket", "content"), ["bucket", "content"])
+    often = contents.where("times > 1").select("bucket", "content", "times")
+    whole = join_groups(bucketed, often, ["bucket", "content"], "times", n_runs)
 
     alone = F.col("times") == 1
     mixed = contents.groupBy("bucket").agg(F.count("*").alias("crowd"), F.max(alone).alias("any")).where("crowd > 1 and any")

@@ -11,6 +11,7 @@ read, and that runs without Python or a model server.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
@@ -62,10 +63,10 @@ class Rule:
 
     tests: tuple[tuple[str, bool, float], ...]
 
-    def holds(self) -> Column:
+    def holds(self, statistic: Callable[[str], Column] = F.col) -> Column:
         found = F.lit(True)
         for name, above, limit in self.tests:
-            found = found & ((F.col(name) > limit) if above else (F.col(name) <= limit))
+            found = found & ((statistic(name) > limit) if above else (statistic(name) <= limit))
         return found
 
 
@@ -76,11 +77,11 @@ class RuleEnsemble:
     base: float
     rules: tuple[tuple[Rule, float], ...]
 
-    def score(self) -> Column:
-        """The score, 0 to 1, over columns named like the statistics."""
+    def score(self, statistic: Callable[[str], Column] = F.col) -> Column:
+        """The score, 0 to 1, over statistics by name."""
         total = F.lit(self.base)
         for rule, weight in self.rules:
-            total = total + F.when(rule.holds(), weight).otherwise(0.0)
+            total = total + F.when(rule.holds(statistic), weight).otherwise(0.0)
         return 1 / (1 + F.exp(-total))
 
 
@@ -121,22 +122,49 @@ def fit_rules(labelled: DataFrame, names: list[str], label_col: str = "label", t
     return RuleEnsemble(float(lasso.intercept), tuple(weights))
 
 
-def score_quality(docs: DataFrame, labels: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality", fit_rows: int = FIT_ROWS) -> DataFrame:
-    """Score texts by what labelled ones have in common.
+def learn_quality(
+    docs: DataFrame, labels: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality", fit_rows: int = FIT_ROWS
+) -> RuleEnsemble:
+    """Rules learned from labelled texts.
 
-    ``labels`` holds ``id_col`` and ``label_col`` (1 good, 0 bad, null unknown) for
-    some rows.  Rows where ``held_out``, an expression over ``doc_id``, is true are
-    never learned from.  Of the others up to ``fit_rows`` labelled rows are used,
-    chosen by a hash of the id.  Returns ``doc_id``, ``held_out`` and ``score``, one
-    row for each row of ``docs``; other columns are left out, and only the text
-    bears on the score.  Missing texts count as empty and are scored like others.
+    ``labels`` holds ``id_col`` and ``label_col`` (1 good, 0 bad, null unknown) for some rows; of
+    several labels for one document the lowest counts.  Rows where ``held_out``, an
+    expression over ``doc_id``, is true are never learned from.  Of the other documents up to
+    ``fit_rows`` are used, chosen by a hash of the id, and only their texts are looked at.
     """
-    statistics = text_statistics(F.col(text_col))
-    names = list(statistics)
-    rows = docs.select(F.col(id_col).alias("doc_id"), *[c.alias(k) for k, c in statistics.items()])
-    rows = stored(rows.withColumn("held_out", F.coalesce(held_out, F.lit(False))))
-    known = labels.select(F.col(id_col).alias("doc_id"), F.col(label_col).alias("label")).where("label is not null")
-    usable = rows.where("not held_out").join(known, "doc_id")
-    sample = usable.orderBy(F.xxhash64("doc_id"), "doc_id").limit(fit_rows)
-    model = fit_rules(sample, names)
-    return rows.select("doc_id", "held_out", model.score().alias("score"))
+    known = labels.where(F.col(label_col).isNotNull()).groupBy(F.col(id_col).alias("doc_id")).agg(F.min(label_col).alias("label"))
+    ids = docs.select(F.col(id_col).alias("doc_id")).where(~F.coalesce(held_out, F.lit(False))).distinct()
+    chosen = stored(ids.join(known, "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(fit_rows))
+    texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).join(F.broadcast(chosen), "doc_id")
+    texts = texts.dropDuplicates(["doc_id"])
+    statistics = text_statistics(F.col("text"))
+    return fit_rules(texts.select(*[c.alias(k) for k, c in statistics.items()], "label"), list(statistics))
+
+
+def text_score(text: Column, model: RuleEnsemble) -> Column:
+    """The score of a text.
+
+    The statistics are an argument of a lambda, so they are computed once, also where the
+    optimizer moves the expression into a filter.
+    """
+    statistics = F.struct(*[c.alias(k) for k, c in text_statistics(text).items()])
+    return F.get(F.transform(F.array(statistics), lambda s: model.score(lambda name: s[name])), 0)
+
+
+def score_quality(
+    docs: DataFrame, labels: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality", fit_rows: int = FIT_ROWS
+) -> DataFrame:
+    """Score texts by what labelled ones have in common: see :func:`learn_quality`.
+
+    Returns ``doc_id``, ``held_out`` and ``score``, one row for each row of ``docs``; other
+    columns are left out, and only the text bears on the score.  Missing texts count as
+    empty and are scored like others.
+    """
+    model = learn_quality(docs, labels, held_out, id_col, text_col, label_col, fit_rows)
+    scored = docs.select(F.col(id_col).alias("doc_id"), text_score(F.col(text_col), model).alias("score"))
+    return scored.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score")
+
+
+def keep_good(docs: DataFrame, model: RuleEnsemble, least: float, text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` whose own text scores ``least`` or more, with all their columns."""
+    return docs.where(text_score(F.col(text_col), model) >= least)

@@ -34,7 +34,8 @@ def drop_site_lines(lines: DataFrame, most: float = 0.1) -> DataFrame:
     """``lines`` without those that more than ``most`` of their site's pages have.
 
     ``lines`` holds ``page_id``, ``site`` and ``lines`` (array of string).  A line
-    counts once for each page.  The share decides on sites of any size; a line that
+    counts once for each page, and pages of a site that show the same lines count as one,
+    since a page served under several urls repeats nothing.  The share decides on sites of any size; a line that
     only one page has is repeated nowhere and stays.  Pages with a missing or empty
     site belong to none and keep all lines.  Returns ``page_id``, ``site``, ``n_lines``,
     ``n_dropped`` and the remaining ``text``, one row for each row of ``lines``.
@@ -43,9 +44,12 @@ def drop_site_lines(lines: DataFrame, most: float = 0.1) -> DataFrame:
     lines on average, so the list that goes back to each page stays short.
     """
     hashes = F.transform("lines", lambda x: F.xxhash64(x))
-    seen = lines.where("site != ''").select("site", F.explode(F.array_distinct(hashes)).alias("line"))
+    content = F.xxhash64(F.size("lines"), "lines").alias("content")
+    pages = lines.where("site != ''").select("site", content, F.array_distinct(hashes).alias("hashes"))
+    pages = stored(pages.dropDuplicates(["site", "content"]))
+    seen = pages.select("site", F.explode("hashes").alias("line"))
     often = seen.groupBy("site", "line").agg(F.count("*").alias("pages")).where("pages > 1")
-    sites = lines.where("site != ''").groupBy("site").agg(F.count("*").alias("site_pages"))
+    sites = pages.groupBy("site").agg(F.count("*").alias("site_pages"))
     frequent = often.join(sites, "site").where(F.col("pages") > most * F.col("site_pages"))
     lists = stored(frequent.groupBy("site").agg(F.collect_set("line").alias("frequent")))
     total = lists.agg(F.sum(F.size("frequent"))).first()[0] or 0
