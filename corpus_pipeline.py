@@ -8,18 +8,16 @@ columns they came with.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from voltlake.llm import exact_dedup, jobs, mixture, rule_ensemble, simhash
-from voltlake.llm.common import keep_rows
 from voltlake.session import run_dir
 from voltlake.sources.tables import load
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Documents that the quality classifier doesn't reject."""
-    scored = rule_ensemble.score_quality(docs, load(spark, source_dir, "labels"), jobs.is_held_out())
-    return keep_rows(docs, scored.where(F.col("score") >= jobs.GOOD), "doc_id")
+    model = rule_ensemble.learn_quality(docs, load(spark, source_dir, "labels"), jobs.is_held_out())
+    return rule_ensemble.keep_good(docs, model, jobs.GOOD)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
