@@ -11,6 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from voltlake.operators.timelines import validity_periods
 from voltlake.sources.warehouse import Warehouse
 
 
@@ -64,3 +65,12 @@ def merge_latest(warehouse: Warehouse, delivered: DataFrame, entity: str, key: s
         merged.select(*[F.col(f"best.{c}") for c in [*delivered.columns, "delivery"]], changes.alias("changes")), "silver", entity
     )
     return warehouse.read("silver", entity)
+
+
+def keep_history(warehouse: Warehouse, snapshots: DataFrame, entity: str, key: str, date: str) -> DataFrame:
+    """Store in silver ``<entity>_history`` the periods in which each key's snapshots agree, and return them.
+
+    The table is replaced in one step, since a snapshot that arrives late may change earlier periods.
+    """
+    warehouse.replace(validity_periods(snapshots, key, date), "silver", f"{entity}_history")
+    return warehouse.read("silver", f"{entity}_history")
