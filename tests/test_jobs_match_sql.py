@@ -8,7 +8,7 @@ from __future__ import annotations
 import pytest
 
 from tests.conftest import assert_matches_sql, duck, scale_dir
-from voltlake.plans import assets, derived, generation, pipelines, profiling, refresh, telemetry
+from voltlake.plans import asset_model, assets, derived, generation, pipelines, profiling, refresh, telemetry, usage, valuation
 
 JOBS = [
     (telemetry.daily_substation_load, telemetry.DAILY_SUBSTATION_LOAD_SQL),
@@ -68,6 +68,11 @@ JOBS = [
     (pipelines.meter_readings_silver, pipelines.METER_READINGS_SILVER_SQL),
     (pipelines.consumer_account_summary, pipelines.CONSUMER_ACCOUNT_SUMMARY_SQL),
     (pipelines.csv_sink, pipelines.CSV_SINK_SQL),
+    (valuation.reading_price_asof, valuation.READING_PRICE_ASOF_SQL),
+    (valuation.breaker_open_energy, valuation.BREAKER_OPEN_ENERGY_SQL),
+    (usage.energy_subtotals, usage.ENERGY_SUBTOTALS_SQL),
+    (usage.meter_energy_vee, usage.METER_ENERGY_VEE_SQL),
+    (asset_model.asset_model_silver, asset_model.ASSET_MODEL_SILVER_SQL),
 ]
 
 
