@@ -188,6 +188,12 @@ def test_pruning_keeps_every_vector_that_scores_enough():
             assert set(np.flatnonzero(vectors @ query >= least)) <= set(left)
 
 
+def test_buckets_out_of_reach_are_skipped(spark):
+    queries = spark.createDataFrame([(1, 4.0, 10.0), (2, 4.0, 3.9), (3, 4.0, -5.0), (4, 4.0, float("-inf"))], "vec_id long, length double, floor double")
+    met = inner_product.within_reach(queries, [(0, 1, 4.0), (1, 2, 30.0)])
+    assert sorted((r.vec_id, r.bucket.first) for r in met.collect()) == [(1, 1), (2, 0), (2, 1), (3, 0), (3, 1), (4, 0), (4, 1)]
+
+
 def test_few_or_no_vectors(spark):
     schema = "vec_id long, vector array<long>"
     assert inner_product.top_products(spark.createDataFrame([], schema), F.col("vec_id") == 0).count() == 0
@@ -241,9 +247,9 @@ def test_tree_paths_become_rules():
 
 
 @pytest.mark.parametrize("block", [1, 3, 7, 1000])
-@pytest.mark.parametrize("width, whole_bytes", [(2, 1 << 27), (4, 1 << 27), (2, 60)])
-def test_token_counts_across_blocks(spark, workdir, monkeypatch, block, width, whole_bytes):
-    monkeypatch.setattr(token_files, "WHOLE_BYTES", whole_bytes)
+@pytest.mark.parametrize("width, shared", [(2, "^file:"), (4, "^file:"), (2, "^none:")])
+def test_token_counts_across_blocks(spark, workdir, monkeypatch, block, width, shared):
+    monkeypatch.setattr(token_files, "SHARED", shared)
     rng = random.Random(block)
     documents = {"a": [5, 0, 0, 17, 1, 40, 2], "b": [0], "c": [30], "e": [rng.randrange(4) for _ in range(50)], "open": [3, 4, 9]}
     for name, sizes in documents.items():

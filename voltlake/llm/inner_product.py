@@ -36,9 +36,10 @@ _FIRST = 512
 _EXACT_DOUBLE, _EXACT_LONG = 2.0**53, 2.0**62
 
 
-def search_block(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int) -> list[tuple[int, np.ndarray, np.ndarray]]:
+def search_block(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int, floors: np.ndarray | None = None) -> list[tuple[int, np.ndarray, np.ndarray]]:
     """The k best vectors of one block for each query: (query, ids, scores), ties to smaller ids.
 
+    ``floors`` are scores below which a query has no use for a vector.
     All parts are whole numbers.  Products are summed as doubles while those are exact, else as
     64-bit integers; beyond these is an error.
     """
@@ -56,17 +57,19 @@ def search_block(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray
     directions = np.divide(rest, rest_lengths[:, None], out=np.zeros_like(rest), where=rest_lengths[:, None] > 0)
     columns = np.ascontiguousarray(directions.T)
     found = []
+    floors = np.full(len(queries), -np.inf) if floors is None else floors
     for n, (query, query_id) in enumerate(zip(queries, query_ids)):
         scores, of = first[:, n], ids[: len(first)]
         others = of != query_id
         scores, of = scores[others], of[others]
         if len(rest):
             least = float(np.partition(scores, -k)[-k]) if len(scores) >= k else -np.inf
-            near = _candidates(query, least, columns, rest_lengths)
+            near = _candidates(query, max(least, floors[n]), columns, rest_lengths)
             near = near[ids[_FIRST:][near] != query_id]
             scores = np.concatenate([scores, held[_FIRST:][near] @ asked[n]])
             of = np.concatenate([of, ids[_FIRST:][near]])
         best = np.lexsort((of, -scores))[:k]
+        best = best[scores[best] >= floors[n]]
         found.append((int(query_id), of[best], scores[best]))
     return found
 
@@ -95,14 +98,21 @@ def _candidates(query: np.ndarray, least: float, columns: np.ndarray, lengths: n
     return left
 
 
-def _matrix(block: pa.StructScalar | pa.ListScalar) -> tuple[np.ndarray, np.ndarray]:
+def _matrix(block: pa.ListScalar) -> tuple[np.ndarray, np.ndarray]:
     """Ids and vectors of a block."""
     ids, vectors = block.values.field("vec_id"), block.values.field("vector")
     return ids.to_numpy(), vectors.flatten().to_numpy().reshape(len(ids), -1)
 
 
-def _members() -> Column:
-    return F.collect_list(F.struct("vec_id", "vector"))
+def within_reach(queries: DataFrame, buckets: list[tuple[int, int, float]]) -> DataFrame:
+    """``queries`` with each ``bucket`` that may hold a result for them, by its greatest length.
+
+    ``buckets`` are (first block, number of blocks, greatest squared length).  ``floor`` is the k-th best score of
+    a query so far.  No vector scores more than the product of both lengths.
+    """
+    each = F.explode(F.array(*[F.struct(F.lit(a).alias("first"), F.lit(n).alias("blocks"), F.lit(x).alias("reach")) for a, n, x in buckets]))
+    most = F.sqrt("length") * F.sqrt("bucket.reach") * (1 + 1e-9)
+    return queries.select("*", each.alias("bucket")).where((F.col("floor") <= most) | (F.col("floor") <= 0))
 
 
 def top_products(vectors: DataFrame, is_query: Column, k: int = 10, id_col: str = "vec_id", vector_col: str = "vector") -> DataFrame:
@@ -116,7 +126,8 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 10, id_col: str
     that share an id, one asks.
 
     Queries and vectors meet in blocks of bounded size, each pair of blocks on its
-    own, so neither side needs to fit anywhere.
+    own, so neither side needs to fit anywhere.  The longest vectors are searched first.  With its
+    k-th best score among those, a query skips buckets that can't reach it.
     """
     own = vectors.select(F.col(id_col).cast("long").alias("vec_id"), F.col(vector_col).cast("array<double>").alias("vector"))
     whole = own.where("vec_id is not null and size(vector) > 0 and not exists(vector, x -> x is null)")
@@ -127,37 +138,52 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 10, id_col: str
     bucket = F.lit(0)
     for cut in cuts:
         bucket = bucket + F.when(F.col("length") > cut, 1).otherwise(0)
-    sizes = {r.bucket: r.n for r in rows.groupBy(bucket.alias("bucket")).agg(F.count("*").alias("n")).collect()}
+    found = {r.bucket: r for r in rows.groupBy(bucket.alias("bucket")).agg(F.count("*").alias("n"), F.max("length").alias("reach")).collect()}
+    if not found:
+        return rows.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score long")
     # A bucket over the size, as when very many lengths are equal, is dealt into several blocks.
-    parts = [-(-sizes.get(i, 0) // BLOCK) or 1 for i in range(len(cuts) + 1)]
+    parts = [-(-found[i].n // BLOCK) if i in found else 1 for i in range(len(cuts) + 1)]
+    starts = [sum(parts[:i]) for i in range(len(parts))]
     of = lambda numbers: F.element_at(F.array(*[F.lit(x) for x in numbers]), bucket + 1)
-    block = of([sum(parts[:i]) for i in range(len(parts))]) + F.pmod(F.xxhash64("vec_id", "vector"), of(parts))
-    blocks = rows.groupBy("dims", block.alias("block")).agg(_members().alias("vectors"))
+    block = of(starts) + F.pmod(F.xxhash64("vec_id", "vector"), of(parts))
+    blocks = rows.groupBy("dims", block.cast("int").alias("block")).agg(F.collect_list(F.struct("vec_id", "vector")).alias("vectors"))
+    buckets = [(starts[i], parts[i], found[i].reach) for i in sorted(found)]
 
-    asking = rows.where(is_query).groupBy("vec_id", "dims").agg(F.min("vector").alias("vector"))
+    asking = rows.where(is_query).groupBy("vec_id", "dims").agg(F.min(F.struct("vector", "length")).alias("own")).select("vec_id", "dims", "own.*")
     groups = -(-asking.count() // QUERIES) or 1
-    queries = asking.groupBy("dims", F.pmod(F.xxhash64("vec_id"), F.lit(groups)).alias("group")).agg(_members().alias("queries"))
-    sent = queries.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(sum(parts) - 1).cast("long"))))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for asked, held in zip(*batch.columns):
                 query_ids, wanted = _matrix(asked)
                 ids, data = _matrix(held)
-                found = search_block(wanted, query_ids, data, ids, k)
+                best = search_block(wanted, query_ids, data, ids, k, asked.values.field("floor").to_numpy())
                 yield pa.RecordBatch.from_arrays(
                     [
-                        pa.array(np.repeat([f[0] for f in found], [len(f[1]) for f in found]).astype(np.int64)),
-                        pa.array(np.concatenate([f[1] for f in found])),
-                        pa.array(np.concatenate([f[2] for f in found]).astype(np.int64)),
+                        pa.array(np.repeat([f[0] for f in best], [len(f[1]) for f in best]).astype(np.int64)),
+                        pa.array(np.concatenate([f[1] for f in best])),
+                        pa.array(np.concatenate([f[2] for f in best]).astype(np.int64)),
                     ],
                     ["query_id", "vec_id", "score"],
                 )
 
-    met = sent.join(blocks, ["dims", "block"]).select("queries", "vectors")
-    best = met.mapInArrow(run, "query_id long, vec_id long, score long")
+    def search(queries: DataFrame, among: list[tuple[int, int, float]]) -> DataFrame:
+        """The best of each block that a query has to look at."""
+        group = F.pmod(F.xxhash64("vec_id"), F.lit(groups)).alias("group")
+        sent = within_reach(queries, among).groupBy("dims", "bucket", group).agg(F.collect_list(F.struct("vec_id", "vector", "floor")).alias("queries"))
+        each = F.explode(F.sequence(F.col("bucket.first"), F.col("bucket.first") + F.col("bucket.blocks") - 1))
+        met = sent.select("dims", "queries", each.alias("block")).join(blocks, ["dims", "block"])
+        return met.select("queries", "vectors").mapInArrow(run, "query_id long, vec_id long, score long")
+
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return best.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    top = lambda scored: scored.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    best = top(search(asking.withColumn("floor", F.lit(float("-inf"))), buckets[-1:]))
+    if len(buckets) > 1:
+        best = stored(best)
+        floors = best.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"), F.col("score").cast("double").alias("floor"))
+        informed = asking.join(floors, "vec_id", "left").fillna(float("-inf"), "floor")
+        best = top(best.drop("rank").unionByName(search(informed, buckets[:-1])))
+    return best
 
 
 def whole_numbers(vector: Column, scale: int = 1024) -> Column:

@@ -22,10 +22,10 @@ from voltlake.llm.common import stored
 
 #: Tokens in a block.
 BLOCK = 1 << 20
-
-
-#: Files up to this size are read whole, by one task each; larger ones range by range.
-WHOLE_BYTES = 1 << 27
+#: Bytes that one task reads, about.
+TASK_BYTES = 1 << 25
+#: Addresses that Arrow can open, so that many tasks can share a file.
+SHARED = r"^(file|hdfs|s3|gs|gcs|abfss?):"
 
 _SCANNED = "path string, block long, start long, ended long, lengths array<long>, rest long"
 _SCHEMA = pa.schema([
@@ -43,7 +43,7 @@ def _scan_block(path: str, number: int, start: int, ids: np.ndarray, separator:
 
 
 def _scan_whole(files: DataFrame, separator: int, width: int, block: int) -> DataFrame:
-    """The blocks of files whose content Spark reads."""
+    """The blocks of files that only Spark can open, each read by one task."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -56,7 +56,7 @@ def _scan_whole(files: DataFrame, separator: int, width: int, block: int) -> Dat
 
 
 def _scan_ranges(files: DataFrame, separator: int, width: int, block: int) -> DataFrame:
-    """The blocks of large files, each read on its own by whichever task it falls to."""
+    """The blocks of files, each read on its own by whichever task it falls to."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -69,7 +69,7 @@ def _scan_ranges(files: DataFrame, separator: int, width: int, block: int) -> Da
     last = F.floor((F.col("length") - 1) / (block * width))
     ranges = files.select("path", F.explode(F.sequence(F.lit(0).cast("long"), last)).alias("number"))
     total = files.agg(F.sum("length")).first()[0] or 0
-    return ranges.repartition(max(1, total // WHOLE_BYTES), "path", "number").mapInArrow(run, _SCANNED)
+    return ranges.repartition(1 + (total or 0) // TASK_BYTES, "path", "number").mapInArrow(run, _SCANNED)
 
 
 def count_tokens(spark: SparkSession, folder: str, separator: int, width: int = 2, block: int = BLOCK) -> DataFrame:
@@ -81,18 +81,17 @@ def count_tokens(spark: SparkSession, folder: str, separator: int, width: int =
     Tokens after a file's last separator are a document too; an empty file has none.
     A file that isn't a whole number of tokens long is an error.
 
-    Files over ``WHOLE_BYTES`` may be of any size, and many tasks share one.  They are
-    opened with Arrow, so their address must be one that it knows (a mounted folder,
-    ``hdfs:``, ``s3:``, ``gs:``).
+    Files on a mounted folder, ``hdfs:``, ``s3:``, ``gs:`` or ``abfs:`` may be of any size, and many tasks
+    share one.  Those at other addresses are read whole by Spark, which takes up to 2 GB each.
     """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder).where("length > 0")
     broken = files.where(F.col("length") % width != 0).select("path", "length").first()
     if broken:
         raise ValueError(f"{broken.path}: {broken.length} bytes are no whole number of tokens")
-    blocks = _scan_whole(files.where(F.col("length") <= WHOLE_BYTES), separator, width, block)
-    large = files.where(F.col("length") > WHOLE_BYTES).select("path", "length")
-    if not large.isEmpty():
-        blocks = blocks.unionByName(_scan_ranges(large, separator, width, block))
+    shared = F.col("path").rlike(SHARED)
+    blocks = _scan_ranges(files.where(shared).select("path", "length"), separator, width, block).unionByName(
+        _scan_whole(files.where(~shared), separator, width, block)
+    )
 
     # A file's windows hold a few numbers for each block; the lengths stay out of them.
     blocks = stored(blocks)
