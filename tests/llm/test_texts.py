@@ -9,6 +9,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import tiktoken
 import xxhash
 
@@ -188,6 +189,12 @@ def test_strings_that_differ_in_one_bit_have_names_of_their_own(spark, nothing):
     assert removal(frame, 200) == {i: (len(t.encode()), [], t.encode()) for i, t in texts.items()}
 
 
+def test_buckets_are_never_cut():
+    buckets = np.repeat([1, 2, 5, 6, 7], [3, 1, 9, 2, 2])
+    assert list(repeats.whole_buckets(buckets, 4)) == [(0, 4), (4, 13), (13, 17)]
+    assert list(repeats.whole_buckets(buckets[:0], 4)) == []
+
+
 def test_groups_of_any_size_meet_their_rows(spark):
     rows = spark.createDataFrame([(i % 7 if i > 900 else 0, i) for i in range(1000)], "k long, i long")
     sizes = rows.groupBy("k").count()

@@ -34,7 +34,8 @@ from voltlake.llm.repeat_filter import mark_suspects
 ANCHOR = 64
 #: Runs in one bucket that a task refines in memory; larger buckets are spread by string.
 REFINED_TOGETHER = 4096
-_RUNS_AT_ONCE = 16384
+#: Runs whose strings are named at once, if their buckets allow; a string takes some 100 bytes meanwhile.
+_RUNS_AT_ONCE = 1024
 _ODD = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 _PLACE = np.uint64((1 << 24) - 1)
 #: Texts are worked on in pieces, which overlap so that no string is lost.
@@ -193,6 +194,17 @@ def _refine_together(runs: pa.Table, length: int) -> pa.RecordBatch:
     )
 
 
+def whole_buckets(buckets: np.ndarray, most: int) -> Iterator[tuple[int, int]]:
+    """Stretches of sorted ``buckets`` that cut none of them, and hold ``most`` rows or a single bucket at most."""
+    ends = np.append(np.flatnonzero(np.diff(buckets)) + 1, len(buckets))
+    start = 0
+    while start < len(buckets):
+        last = int(np.searchsorted(ends, start + most, side="right")) - 1
+        stop = int(ends[last]) if last >= 0 and ends[last] > start else int(ends[last + 1])
+        yield start, stop
+        start = stop
+
+
 def _refined(runs: DataFrame, length: int) -> DataFrame:
     """Repeated strings of the open runs in ``runs``."""
 
@@ -201,14 +213,11 @@ def _refined(runs: DataFrame, length: int) -> DataFrame:
         for batch in batches:
             if not batch.num_rows:
                 continue
-            held.append(batch)
-            if sum(b.num_rows for b in held) < _RUNS_AT_ONCE:
-                continue
-            table = pa.Table.from_batches(held)
+            table = pa.Table.from_batches([*held, batch])
             buckets = table["bucket"].to_numpy()
             whole = int(np.searchsorted(buckets, buckets[-1]))  # the last bucket may go on
-            if whole:
-                yield _refine_together(table.slice(0, whole), length)
+            for start, stop in whole_buckets(buckets[:whole], _RUNS_AT_ONCE):
+                yield _refine_together(table.slice(start, stop - start), length)
             held = table.slice(whole).to_batches()
         if held:
             yield _refine_together(pa.Table.from_batches(held), length)
