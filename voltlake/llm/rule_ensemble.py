@@ -11,7 +11,6 @@ read, and that runs without Python or a model server.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
@@ -19,7 +18,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from voltlake.llm.common import SPACE, stored
+from voltlake.llm.common import SPACE, as_row, stored
 
 #: Labelled texts used for fitting, at most; more would hardly change so small a model.
 FIT_ROWS = 20_000
@@ -63,10 +62,10 @@ class Rule:
 
     tests: tuple[tuple[str, bool, float], ...]
 
-    def holds(self, statistic: Callable[[str], Column] = F.col) -> Column:
+    def holds(self) -> Column:
         found = F.lit(True)
         for name, above, limit in self.tests:
-            found = found & ((statistic(name) > limit) if above else (statistic(name) <= limit))
+            found = found & ((F.col(name) > limit) if above else (F.col(name) <= limit))
         return found
 
 
@@ -77,11 +76,11 @@ class RuleEnsemble:
     base: float
     rules: tuple[tuple[Rule, float], ...]
 
-    def score(self, statistic: Callable[[str], Column] = F.col) -> Column:
-        """The score, 0 to 1, over statistics by name."""
+    def score(self) -> Column:
+        """The score, 0 to 1, over columns named like the statistics."""
         total = F.lit(self.base)
         for rule, weight in self.rules:
-            total = total + F.when(rule.holds(statistic), weight).otherwise(0.0)
+            total = total + F.when(rule.holds(), weight).otherwise(0.0)
         return 1 / (1 + F.exp(-total))
 
 
@@ -141,16 +140,6 @@ def learn_quality(
     return fit_rules(texts.select(*[c.alias(k) for k, c in statistics.items()], "label"), list(statistics))
 
 
-def text_score(text: Column, model: RuleEnsemble) -> Column:
-    """The score of a text.
-
-    The statistics are an argument of a lambda, so they are computed once, also where the
-    optimizer moves the expression into a filter.
-    """
-    statistics = F.struct(*[c.alias(k) for k, c in text_statistics(text).items()])
-    return F.get(F.transform(F.array(statistics), lambda s: model.score(lambda name: s[name])), 0)
-
-
 def score_quality(
     docs: DataFrame, labels: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality", fit_rows: int = FIT_ROWS
 ) -> DataFrame:
@@ -161,10 +150,15 @@ def score_quality(
     empty and are scored like others.
     """
     model = learn_quality(docs, labels, held_out, id_col, text_col, label_col, fit_rows)
-    scored = docs.select(F.col(id_col).alias("doc_id"), text_score(F.col(text_col), model).alias("score"))
-    return scored.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score")
+    statistics = [c.alias(k) for k, c in text_statistics(F.col(text_col)).items()]
+    own = docs.select(F.col(id_col).alias("doc_id"), *statistics)
+    return own.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), model.score().alias("score"))
 
 
 def keep_good(docs: DataFrame, model: RuleEnsemble, least: float, text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` whose own text scores ``least`` or more, with all their columns."""
-    return docs.where(text_score(F.col(text_col), model) >= least)
+    statistics = [c.alias(k) for k, c in text_statistics(F.col(text_col)).items()]
+    # A filter would be moved below the statistics, and compute them again for every rule.  It isn't
+    # moved below a running number.
+    rows = docs.select(as_row(docs), *statistics, F.monotonically_increasing_id().alias("_number"))
+    return rows.where((model.score() >= least) & (F.col("_number") >= 0)).select("_row.*")
