@@ -49,7 +49,6 @@ def test_merge_keeps_the_latest_snapshot_of_every_key(spark):
     expected = [("a", day(9), "RF", 2, 2), ("b", day(5), None, 1, 1), ("c", day(1), "RF", 2, 1)]
     assert sorted(_rows(wh.read("silver", "meters"))) == expected
     merge(later, 3)
-    wh.drop_replaced()
     assert sorted(_rows(wh.read("silver", "meters"))) == expected
 
 
@@ -61,7 +60,6 @@ def test_failed_replacement_leaves_rows_and_schema(spark):
         wh.replace(fails, "gold", "numbers")
     assert wh.read("gold", "numbers").columns == ["id"] and wh.read("gold", "numbers").count() == 5
     wh.replace(spark.range(2).select(F.lit("x").alias("text")), "gold", "numbers")
-    wh.drop_replaced()
     assert _rows(wh.read("gold", "numbers")) == [("x",), ("x",)]
 
 

@@ -88,6 +88,26 @@ def test_append_modes(spark):
     assert wh.read("bronze", "t").count() == 3
 
 
+def test_overwrites_keep_the_old_rows_until_the_new_are_there(spark):
+    wh = Warehouse.for_run(spark, "safetest")
+    rows = lambda n: spark.range(n).selectExpr("id", "id % 2 as part")
+    wh.write(rows(3), "silver", "t", partition_by=["part"])
+    for n in (4, 5, 6):
+        (wh.write if n % 2 else wh.replace)(rows(n), "silver", "t", partition_by=["part"], properties={"n": str(n)})
+        broken = rows(9).withColumn("id", F.when(F.col("id") == 8, F.raise_error(F.lit("stopped on purpose"))).otherwise(F.col("id")))
+        with pytest.raises(Exception, match="stopped on purpose"):
+            wh.write(broken, "silver", "t")
+        assert wh.read("silver", "t").count() == n and wh.properties("silver", "t")["n"] == str(n)
+    # A table may be made from itself, added to, and replaced in part.
+    wh.write(wh.read("silver", "t").where("id > 1"), "silver", "t", partition_by=["part"])
+    wh.write(rows(1), "silver", "t", mode="append", partition_by=["part"])
+    wh.replace_partitions(rows(2).where("part = 1"), "silver", "t", ["part"])
+    assert sorted(r.id for r in wh.read("silver", "t").collect()) == [0, 1, 2, 4]
+    wh.write(spark.range(1).selectExpr("'x' as other"), "silver", "t")
+    assert wh.read("silver", "t").columns == ["other"]
+    assert len(spark.catalog.listTables(wh.database("silver"))) == 3  # the view and two copies
+
+
 def test_layers_are_separate(spark):
     wh = Warehouse.for_run(spark, "layertest")
     wh.write(spark.createDataFrame([(1,)], "x int"), "bronze", "e", properties={"format-version": "2"})

@@ -5,8 +5,10 @@ each (layer, namespace) database has its own location
 ``<root>/<layer>/<namespace>``, so the same entity in two layers never
 shares files.  Writes are ``saveAsTable`` in overwrite or append mode;
 append resolves columns by name and only targets an existing table.
-``replace`` is for tables that others read meanwhile: it switches rows and schema
-in one step.
+
+Overwriting an existing table never touches its rows until the new ones are all
+written.  From then on the table is a view of one of two tables, and each replacement
+writes the other one and switches the view in one step.
 """
 
 from __future__ import annotations
@@ -22,6 +24,7 @@ from voltlake.session import run_dir, run_token
 
 LAYERS = ("bronze", "silver", "gold")
 WRITE_MODES = ("overwrite", "append")
+_VIEW_TEXT = "SELECT * FROM "
 #: Table property that names the stream which writes the table.
 STREAM = "voltlake.stream"
 
@@ -56,7 +59,6 @@ class Warehouse:
         self.root = root.rstrip("/")
         self.namespace = namespace
         self.table_format = table_format
-        self._versions: list[tuple[str, str]] = []
 
     @classmethod
     def for_run(cls, spark: SparkSession, job: str) -> "Warehouse":
@@ -95,7 +97,7 @@ class Warehouse:
     ) -> str:
         """Store ``df`` as ``layer``/``entity``; returns the qualified table name.
 
-        ``overwrite`` creates the table or replaces its rows and schema.
+        ``overwrite`` creates the table or replaces its rows and schema, see :meth:`replace`.
         ``append`` adds rows, matched to the table's columns by name, and
         fails if the table does not exist rather than creating it.
         ``partition_by`` lays files out by column values (for partition
@@ -105,15 +107,36 @@ class Warehouse:
         """
         m = normalize_mode(mode)
         self.ensure_layer(layer)
-        name = self.table_name(layer, entity)
-        if m == "append" and not self.exists(layer, entity):
+        name, exists = self.table_name(layer, entity), self.exists(layer, entity)
+        if m == "append" and not exists:
             raise TableMissingError(f"cannot append: table {name} does not exist")
-        if m == "append" and (stream := self.properties(layer, entity).get(STREAM)):
+        if exists and m == "overwrite":
+            return self.replace(df, layer, entity, properties, partition_by, bucket_by)
+        self._refuse_stream_table(layer, entity, exists)
+        self._save(df, self._rows_table(layer, entity) if exists else name, m, properties, partition_by, bucket_by)
+        return name
+
+    def _refuse_stream_table(self, layer: str, entity: str, exists: bool) -> None:
+        if exists and (stream := self.properties(layer, entity).get(STREAM)):
             # Readers of such a table see only what the stream's own log lists.
-            raise ValueError(f"{name} is written by stream {stream}; deliver the rows as files to its folder")
+            raise ValueError(f"{self.table_name(layer, entity)} is written by stream {stream}; deliver the rows as files to its folder")
+
+    def _view_of(self, layer: str, entity: str) -> str | None:
+        """The table that ``entity`` is a view of; None if it is a table itself."""
+        told = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.table_name(layer, entity)}").where("col_name = 'View Text'").first()
+        return told.data_type.removeprefix(_VIEW_TEXT) if told else None
+
+    def _rows_table(self, layer: str, entity: str) -> str:
+        """The table that holds the rows of ``entity``."""
+        return self._view_of(layer, entity) or self.table_name(layer, entity)
+
+    def _save(
+        self, df: DataFrame, name: str, mode: str, properties: dict[str, str] | None = None,
+        partition_by: list[str] | None = None, bucket_by: tuple[int, list[str]] | None = None,
+    ) -> None:
         if partition_by:  # few files for each partition, and large partitions still over several tasks
             df = df.hint("rebalance", *[F.col(c) for c in partition_by])
-        writer = df.write.format(self.table_format).mode(m)
+        writer = df.write.format(self.table_format).mode(mode)
         if partition_by:
             # Kept with the table, so that later overwrites touch only partitions they have rows for.
             writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
@@ -124,36 +147,35 @@ class Warehouse:
         if properties:
             props = ", ".join(f"'{k}' = '{v}'" for k, v in properties.items())
             self.spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ({props})")
-        return name
 
-    def replace(self, df: DataFrame, layer: str, entity: str) -> str:
+    def replace(
+        self, df: DataFrame, layer: str, entity: str, properties: dict[str, str] | None = None,
+        partition_by: list[str] | None = None, bucket_by: tuple[int, list[str]] | None = None,
+    ) -> str:
         """Replace rows and schema of ``entity`` in one step, or create it.
 
-        The rows are written to a new table of their own, and ``entity`` is a view
-        that is switched to it when all are there.  If writing fails, the error is
-        passed on and readers keep the old table.  Earlier tables stay for queries
-        that still read them, until :meth:`drop_replaced`.
+        The rows are written to a table of their own, and ``entity`` is a view that is switched to it
+        when all are there.  If writing fails, the error is passed on and readers keep the old
+        rows.  Those stay until the next replacement, for queries that still read them; there
+        are never more than two copies.  A plain table becomes such a view when it is first replaced.
         """
         self.ensure_layer(layer)
-        view, rows = self.table_name(layer, entity), self.table_name(layer, f"{entity}_{run_token()}")
-        df.write.format(self.table_format).saveAsTable(rows)
-        self.spark.sql(f"{'ALTER' if self.exists(layer, entity) else 'CREATE'} VIEW {view} AS SELECT * FROM {rows}")
-        self._versions.append((view, rows))
+        view, exists = self.table_name(layer, entity), self.exists(layer, entity)
+        self._refuse_stream_table(layer, entity, exists)
+        current = self._view_of(layer, entity) if exists else None
+        first, second = (self.table_name(layer, f"{entity}__{x}") for x in "ab")
+        rows = second if current == first else first
+        self._save(df, rows, "overwrite", properties, partition_by, bucket_by)
+        if exists and not current:
+            self.spark.sql(f"DROP TABLE {view}")
+        self.spark.sql(f"{'ALTER' if current else 'CREATE'} VIEW {view} AS {_VIEW_TEXT}{rows}")
         return view
 
-    def drop_replaced(self) -> None:
-        """Drop the tables that this object wrote by ``replace`` and has since replaced."""
-        current = dict(self._versions)
-        for view, rows in self._versions:
-            if current[view] != rows:
-                self.spark.sql(f"DROP TABLE IF EXISTS {rows}")
-        self._versions = list(current.items())
-
     def replace_partitions(self, df: DataFrame, layer: str, entity: str, partition_by: list[str]) -> str:
         """Replace the partitions that ``df`` has rows for, and leave all others alone."""
-        name = self.table_name(layer, entity)
         if not self.exists(layer, entity):
             return self.write(df, layer, entity, partition_by=partition_by)
+        name = self._rows_table(layer, entity)
         columns = self.read(layer, entity).columns
         rows = df.select(*columns).hint("rebalance", *[F.col(c) for c in partition_by])
         rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").insertInto(name)
@@ -174,5 +196,5 @@ class Warehouse:
         return self.spark.read.table(self.table_name(layer, entity))
 
     def properties(self, layer: str, entity: str) -> dict[str, str]:
-        rows = self.spark.sql(f"SHOW TBLPROPERTIES {self.table_name(layer, entity)}").collect()
+        rows = self.spark.sql(f"SHOW TBLPROPERTIES {self._rows_table(layer, entity)}").collect()
         return {r["key"]: r["value"] for r in rows}
