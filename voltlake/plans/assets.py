@@ -163,12 +163,12 @@ SELECT m.hes_id, m.comm_protocol, m.meters, h.network_type FROM m LEFT JOIN h US
 
 
 def transformer_load(transformers: DataFrame, smart_meters: DataFrame) -> DataFrame:
-    """Per distribution transformer: meters on it (latest snapshots) against its rating."""
+    """Per distribution transformer: meters on it (latest snapshots) against its rating.  Repeated rows count once."""
     counts = latest_snapshots(smart_meters).groupBy("transformer_id").agg(
         F.countDistinct("meter_id").alias("_meters")
     )
     meter_count = F.coalesce("_meters", F.lit(0)).cast("bigint")
-    return transformers.select("transformer_id", "rated_kva").join(counts, "transformer_id", "left").select(
+    return dedup_exact(transformers).select("transformer_id", "rated_kva").join(counts, "transformer_id", "left").select(
         "transformer_id",
         "rated_kva",
         meter_count.alias("meter_count"),
@@ -188,7 +188,7 @@ WITH s AS (SELECT DISTINCT * FROM smart_meters QUALIFY reading_date = max(readin
 c AS (SELECT transformer_id, count(DISTINCT meter_id) AS n FROM s GROUP BY transformer_id)
 SELECT d.transformer_id, d.rated_kva, coalesce(c.n, 0) AS meter_count,
        CASE WHEN coalesce(c.n, 0) = 0 THEN NULL ELSE d.rated_kva / c.n END AS kva_per_meter
-FROM distribution_transformers d LEFT JOIN c USING (transformer_id)
+FROM (SELECT DISTINCT * FROM distribution_transformers) d LEFT JOIN c USING (transformer_id)
 """
 
 
