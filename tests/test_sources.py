@@ -74,6 +74,22 @@ def test_land_folder_skips_other_files_and_warns_when_empty(spark, workdir, capl
     assert "no .csv" in caplog.text
 
 
+def test_many_small_files_land_at_a_time_and_never_in_one_table(spark, workdir):
+    folder = os.path.join(workdir, "many")
+    os.makedirs(folder)
+    for n in range(20):
+        with open(f"{folder}/part_{n}.csv", "w") as fh:
+            fh.write("id\n" + "1\n" * n)
+    wh = Warehouse.for_run(spark, "landmany")
+    got = {r["table_name"]: r["row_count"] for r in csv_io.land_csv_folder(spark, folder, wh).collect()}
+    assert got == {f"part_{n}": n for n in range(20)}
+    with gzip.open(f"{folder}/Part_3.csv.gz", "wt") as fh:
+        fh.write("id\n1\n")
+    with pytest.raises(ValueError, match="part_3"):
+        csv_io.land_csv_folder(spark, folder, wh)
+    assert wh.read("bronze", "part_3").count() == 3
+
+
 def test_append_modes(spark):
     wh = Warehouse.for_run(spark, "appendtest")
     a = spark.createDataFrame([(1, "x")], "k int, v string")

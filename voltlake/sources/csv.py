@@ -14,7 +14,10 @@ from __future__ import annotations
 
 import logging
 import re
+from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -22,6 +25,9 @@ from voltlake.sources.warehouse import Warehouse, normalize_mode
 
 log = logging.getLogger(__name__)
 
+#: How many files of a folder land at the same time.
+FILES_AT_ONCE = 8
+
 # An unquoted empty field reads as null and a quoted empty field ("") as empty
 # text: the null marker is set to a character that never occurs in the data.
 NULL_MARKER = "\u0000"
@@ -131,26 +137,27 @@ def land_csv_folder(
 
     A file whose name is a known entity is read with that entity's schema,
     header checked; others are read with type inference.  Tables are
-    overwritten, so landing again never doubles rows.  Returns one row per
-    landed table with the stored row count; an empty folder logs a warning
-    and returns no rows.
+    overwritten, so landing again never doubles rows.  Several files land at a time,
+    so small ones don't wait for each other.  Two files that would land in the same
+    table are an error, and nothing lands.  Returns one row per landed table with the
+    stored row count; an empty folder logs a warning and returns no rows.
     """
     schemas = schemas or {}
     files = landable_files(spark, folder)
     if not files:
         log.warning("no .csv or .csv.gz files to land in %s", folder)
-        return spark.createDataFrame([], "table_name string, row_count bigint")
-    counts = []
-    for name, path in files:
+    tables = Counter(name.lower() for name, _ in files)  # the catalog ignores case
+    if shared := sorted(name for name, n in tables.items() if n > 1):
+        raise ValueError(f"several files in {folder} would land in the same table: {', '.join(shared)}")
+    warehouse.ensure_layer("bronze")
+
+    def land(file: tuple[str, str]) -> tuple[str, int]:
+        name, path = file
         schema = schemas.get(name)
         df = read_csv_typed(spark, path, schema) if schema else read_csv_inferred(spark, path)
         warehouse.write(spread_unsplittable(df, path), "bronze", name, mode="overwrite")
-        counts.append(
-            warehouse.read("bronze", name).groupBy().count().selectExpr(
-                f"'{name}' AS table_name", "count AS row_count"
-            )
-        )
-    out = counts[0]
-    for part in counts[1:]:
-        out = out.unionByName(part)
-    return out
+        return name, warehouse.read("bronze", name).count()
+
+    with ThreadPoolExecutor(FILES_AT_ONCE) as pool:
+        counts = list(pool.map(inheritable_thread_target(spark)(land), files))
+    return spark.createDataFrame(counts, "table_name string, row_count bigint")
