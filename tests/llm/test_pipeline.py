@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from voltlake.llm import rule_ensemble
+from voltlake.llm import rule_ensemble, simhash
 from tests.llm.conftest import SCHEMA
 
 STAGES = dict(corpus_pipeline.STAGES)
@@ -77,6 +77,14 @@ def test_an_unrelated_text_with_the_id_of_a_near_copy_stays(spark, tables):
     assert ids(STAGES["SimHash near-dedup"](spark, few, folder)) == Counter([1, 2])
 
 
+def test_near_groups_are_the_same_when_rows_that_go_are_too_many_to_broadcast(spark, tables, monkeypatch):
+    folder, docs = tables
+    held = simhash.drop_near_duplicates(docs)
+    monkeypatch.setattr(simhash, "HELD", 0)
+    joined = simhash.drop_near_duplicates(docs)
+    assert ids(held) == ids(joined) and ids(held)[4] == 1
+
+
 def test_mix_repeats_documents_and_the_last_stage_encodes_them(spark, tables):
     folder, docs = tables
     mixed = STAGES[MIX](spark, docs, folder)

@@ -28,6 +28,8 @@ from voltlake.llm.components import connected_components
 BITS = 64
 #: Fingerprints equal under one mask that are compared pair by pair; larger sets meet at shared neighbours.
 COMPARED = 32
+#: Ids with a hash that are broadcast at most, about 40 MB in each executor; more are joined by a shuffle.
+HELD = 500_000
 _HASHES_AT_ONCE = 1 << 16
 _ROWS_AT_ONCE = 512
 
@@ -167,11 +169,15 @@ def drop_near_duplicates(
         F.col("first.doc_id").alias("_first"), F.col("first.text_hash").alias("_first_hash")
     ).distinct()
     first = F.col("doc_id").eqNullSafe(F.col("_first")) & (F.col("text_hash") == F.col("_first_hash"))
-    kept = stored(prints.join(firsts, first, "left_semi").groupBy("doc_id", "text_hash").agg(F.count("*").alias("n")))
+    texts = prints.groupBy("doc_id", "text_hash").agg(F.count("*").alias("n")).join(firsts, first, "left")
+    stays = F.col("_first_hash").isNotNull()
+    touched = stored(texts.select("doc_id", "text_hash", stays.alias("stays")).where(~stays | (F.col("n") > 1)))
     rows = docs.select(as_row(docs), F.col(id_col).cast("long").alias("_id"), F.xxhash64(text_col).alias("_hash"))
     same = F.col("_id").eqNullSafe(F.col("doc_id")) & (F.col("_hash") == F.col("text_hash"))
-    left = rows.join(kept.where("n = 1"), same, "left_semi")
-    repeated = kept.where("n > 1")
+    # While few rows go, each task can hold them all, and no text is shuffled.
+    few = touched.count() <= HELD
+    left = rows.join(F.broadcast(touched) if few else touched, same, "left_anti")
+    repeated = touched.where("stays")
     if not repeated.isEmpty():
         left = left.unionByName(rows.join(repeated, same, "left_semi").dropDuplicates(["_id", "_hash"]))
     return left.select("_row.*")
