@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import itertools
 import random
+import re
 
 import numpy as np
 import pytest
@@ -126,6 +127,12 @@ def test_no_near_text_is_missed(spark):
     assert len(got) == len(expected) and {frozenset((r.a, r.b)): r.distance for r in got} == expected
 
 
+def test_the_many_keys_of_texts_are_not_broadcast(spark, capsys):
+    near_texts(spark.range(9).selectExpr("concat(id, ' a st') AS text")).explain()
+    plan = capsys.readouterr().out
+    assert re.search(r"SortMergeJoin \[key#", plan) and not re.search(r"Broadcast\w+ \[key#", plan)
+
+
 def test_records_with_equal_addresses_are_pairs(spark):
     # Made-up addresses.
     rows = [("2", " 1 A  St, B"), ("1", "1 a st, b"), ("3", "1 a st b"), ("4", None), ("5", "9 long way, c"), ("1", "1 a st, b")]
