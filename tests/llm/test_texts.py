@@ -10,6 +10,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import tiktoken
 import xxhash
 
@@ -39,6 +40,15 @@ def test_token_ids_equal_a_known_encoder_and_decode_to_the_text(spark, corpus):
     assert digest.ids_sha256 == hashlib.sha256(" ".join(map(str, ids)).encode()).hexdigest()
 
 
+def test_ids_are_decoded_together(spark):
+    lists = [[i % 3] * (i % 5) if i % 7 else None for i in range(700)]
+    tokens = [b"a", b"\xc3", b"\xa9 b"]
+    expected = [b"".join(tokens[i] for i in ids or []) for ids in lists]
+    assert byte_bpe._joined(pa.array(lists, pa.list_(pa.int32())).slice(300), tokens).to_pylist() == expected[300:]
+    frame = spark.createDataFrame(list(enumerate(lists)), "doc_id int, token_ids array<int>")
+    assert [bytes(r.decoded) for r in byte_bpe.decode(frame, tokens).orderBy("doc_id").collect()] == expected
+
+
 def test_perfect_hash_finds_its_keys_and_no_others():
     keys = [str(i).encode() for i in range(3000)]
     found = byte_bpe.PerfectHash(keys)

@@ -226,6 +226,17 @@ def encode(texts: DataFrame, tokens: list[bytes], id_col: str = "doc_id", text_c
     )
 
 
+def _joined(ids: pa.Array, tokens: list[bytes]) -> pa.Array:
+    """The bytes of each list of token ids, without a Python object for each row."""
+    parts = list(map(tokens.__getitem__, ids.flatten().to_pylist()))
+    ends = np.zeros(len(parts) + 1, dtype=np.int64)
+    np.cumsum(np.fromiter(map(len, parts), np.int64, len(parts)), out=ends[1:])
+    counts = np.zeros(len(ids) + 1, dtype=np.int64)
+    np.cumsum(ids.value_lengths().fill_null(0).to_numpy(zero_copy_only=False), out=counts[1:])
+    offsets = ends[counts].astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(offsets), pa.py_buffer(b"".join(parts))])
+
+
 def decode(encoded: DataFrame, tokens: list[bytes], ids_col: str = "token_ids") -> DataFrame:
     """``encoded`` with ``decoded``, the bytes that its token ids stand for.
 
@@ -234,10 +245,9 @@ def decode(encoded: DataFrame, tokens: list[bytes], ids_col: str = "token_ids")
     """
     shared = encoded.sparkSession.sparkContext.broadcast(tokens)
 
-    @F.pandas_udf("binary")
-    def joined(ids):
-        token = shared.value.__getitem__
-        return ids.map(lambda x: b"" if x is None else b"".join(map(token, x.tolist())))
+    @F.arrow_udf("binary")
+    def joined(ids: pa.Array) -> pa.Array:
+        return pa.concat_arrays([_joined(ids.slice(i, _ROWS_PER_BATCH), shared.value) for i in range(0, len(ids) or 1, _ROWS_PER_BATCH)])
 
     return encoded.withColumn("decoded", joined(F.col(ids_col)))
 
