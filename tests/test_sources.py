@@ -210,3 +210,27 @@ def test_files_without_line_breaks_in_fields_are_shared_by_tasks(spark, workdir)
     assert whole.rdd.getNumPartitions() == 1 < shared.rdd.getNumPartitions()
     assert sorted(shared.collect()) == sorted(whole.collect()) == sorted(df.collect())
     spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_line_breaks_in_fields_are_found(spark, workdir):
+    # Made-up addresses: quotes, commas and stray quotes on one line, then fields that go on in the next line.
+    found = []
+    for i, text in enumerate(['a,"b"\nc""d,"e ""f"", g"\n', 'a,b\r\n"c, d",e\r\n', 'a,b\n5" pipe,"x\n6" pipe",y\n', 'a,b\n"c\n",d\n', "a,b\nc\rd,e\n"]):
+        with open(f"{workdir}/{i}.csv", "w", newline="") as fh:
+            fh.write(text)
+        found.append(csv_io.has_line_breaks(spark, f"{workdir}/{i}.csv"))
+    assert found == [False, False, True, True, True]
+
+
+def test_tasks_share_a_large_file_of_a_landed_folder(spark, workdir, monkeypatch):
+    tasks, write = {}, Warehouse.write
+    monkeypatch.setattr(Warehouse, "write", lambda self, df, layer, entity, **how: tasks.update({entity: df.rdd.getNumPartitions()}) or write(self, df, layer, entity, **how))
+    # Made-up rows; only the second file has line breaks in its fields.
+    for name, text in ("plain", "a, b"), ("broken", "a\nb"):
+        with open(f"{workdir}/{name}.csv", "w") as fh:
+            fh.write("id,text\n" + "".join(f'{i},"{text}"\n' for i in range(5000)))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    counts = csv_io.land_csv_folder(spark, workdir, Warehouse.for_run(spark, "shared")).collect()
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert sorted(map(tuple, counts)) == [("broken", 5000), ("plain", 5000)]
+    assert tasks["broken"] == 1 < tasks["plain"]
