@@ -138,3 +138,15 @@ def test_exact_median_over_several_tasks(spark):
             df = spark.createDataFrame([(v,) for v in [*values, None, math.nan]], "v double")
             assert cleanse.exact_median(df, "v") == (statistics.median_low(values) if n else None)
     spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+def test_large_tables_are_deduplicated_by_more_tasks(spark, monkeypatch):
+    from voltlake.operators import cleanse, profile
+
+    nan = float("nan")
+    # Made-up rows: copies that differ only in how zero and NaN are written, and nulls.
+    rows = spark.createDataFrame([("a", 0.0), ("a", -0.0), ("b", nan), ("b", -nan), (None, None), (None, None), ("c", 1.0)] * 10, "k string, v double")
+    monkeypatch.setattr(cleanse, "ROWS_PER_TASK", 2)
+    assert cleanse.dedup_exact(rows).rdd.getNumPartitions() == 35
+    assert cleanse.dedup_exact(rows).count() == 4
+    assert tuple(profile.duplicate_summary(rows).first()) == (70, 4, 66)

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from voltlake.operators.cleanse import col, missing, present, quote
+from voltlake.operators.cleanse import col, dealt_by_value, missing, present, quote
 from voltlake.operators.relate import dense_index
 
 
@@ -62,10 +62,10 @@ def column_stats(df: DataFrame, table_name: str | None = None) -> DataFrame:
 def duplicate_summary(df: DataFrame, table_name: str | None = None) -> DataFrame:
     """One row: row_count, distinct_rows and surplus_copies (three equal rows add two).
 
-    Rows are grouped on every column (partial aggregation before the shuffle),
-    so rows holding nulls are counted like any other.
+    Rows are grouped on every column, so rows holding nulls are counted like any
+    other.  Large tables are dealt to as many tasks as their rows need.
     """
-    groups = df.groupBy(*[col(c) for c in df.columns]).count()
+    groups = dealt_by_value(df).groupBy(*[col(c) for c in df.columns]).count()
     out = groups.agg(
         F.coalesce(F.sum("count"), F.lit(0)).cast("bigint").alias("row_count"),
         F.count(F.lit(1)).alias("distinct_rows"),
@@ -77,7 +77,7 @@ def duplicate_summary(df: DataFrame, table_name: str | None = None) -> DataFrame
 
 def counted_rows(df: DataFrame, name: str = "copies") -> DataFrame:
     """Each distinct row of ``df`` once, with the number of its copies."""
-    return df.groupBy(*[col(c) for c in df.columns]).agg(F.count(F.lit(1)).alias(name))
+    return dealt_by_value(df).groupBy(*[col(c) for c in df.columns]).agg(F.count(F.lit(1)).alias(name))
 
 
 #: Copies of one row that a task makes in one go.
