@@ -352,14 +352,11 @@ def tamper_summary(meters: DataFrame, deduplicated: bool = False) -> DataFrame:
     """Per meter with a tamper alert: alert rows, first and last alert date,
     energy on alert rows, and all distinct rows of the meter.
 
-    Only meters that raised an alert matter, so their ids are found first by a
-    filtered scan of two columns, and the readings are semi-joined to them
-    before deduplication: the deduplication shuffle carries only the
-    alerting meters' rows.
+    Distinct rows are summed by meter, and meters without an alert left out then, so
+    the readings are shuffled once and never joined.
     """
     alert = F.col("tamper_alert") == 1
-    alerting = meters.where(alert).select("meter_id").distinct()
-    m = distinct_rows(meters.join(alerting, "meter_id", "left_semi"), deduplicated)
+    m = distinct_rows(meters, deduplicated)
     return (
         m.groupBy("meter_id")
         .agg(
