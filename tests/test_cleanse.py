@@ -150,3 +150,21 @@ def test_large_tables_are_deduplicated_by_more_tasks(spark, monkeypatch):
     assert cleanse.dedup_exact(rows).rdd.getNumPartitions() == 35
     assert cleanse.dedup_exact(rows).count() == 4
     assert tuple(profile.duplicate_summary(rows).first()) == (70, 4, 66)
+
+
+def test_reports_deal_large_tables_to_more_tasks(spark, monkeypatch):
+    from tests.conftest import assert_matches_sql, duck, scale_dir
+    from voltlake.operators import cleanse
+    from voltlake.plans import telemetry, usage
+
+    monkeypatch.setattr(cleanse, "ROWS_PER_TASK", 200)
+    con = duck(scale_dir("odd"))
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        for job, sql in ((usage.energy_subtotals, usage.ENERGY_SUBTOTALS_SQL), (telemetry.tamper_alert_meters, telemetry.TAMPER_ALERT_METERS_SQL)):
+            found = job(spark, scale_dir("odd"))
+            plan = found._jdf.queryExecution().executedPlan().toString()
+            assert "REPARTITION_BY_NUM" in plan and "SortMergeJoin" not in plan and "Expand" not in plan
+            assert_matches_sql(found, con, sql)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from voltlake.operators.cleanse import dedup_exact
+from voltlake.operators.cleanse import dedup_exact, tasks_for
 from voltlake.sources.tables import load
 from voltlake.sources.warehouse import Warehouse
 
@@ -19,18 +19,27 @@ def subtotals(meters: DataFrame) -> DataFrame:
     ``level`` says which columns of the place a row is for; the others are null.  ``month`` is null over all
     months.  ``meters`` is exact at every level.
 
-    The readings are scanned once and summed by place, month and meter.  Only those sums are
-    grouped by all levels, first with the meter and then without it, so that no task ever
-    holds the meters of a group.
+    The readings are scanned once and summed by place, month and meter.  Then a meter's sums
+    meet in one task, which adds them up for each level, and only those are added up over the
+    meters.  So no task ever holds the meters of a group.
     """
-    month = F.trunc("reading_date", "month").alias("month")
-    by_meter = dedup_exact(meters).groupBy(*PLACE, month, "meter_id").agg(
+    tasks, by = tasks_for(meters), [*PLACE, "month", "meter_id"]
+    monthly = meters.withColumn("month", F.trunc("reading_date", "month")).repartition(tasks, *by)
+    by_meter = monthly.dropDuplicates().groupBy(*by).agg(
         F.count("*").alias("reading_rows"), F.sum("active_power_kwh").alias("total_kwh")
     )
-    sets = [[*PLACE[:n], *period, "meter_id"] for n in range(len(LEVELS)) for period in ([], ["month"])]
-    used = F.lit(len(PLACE)) - sum((F.grouping(c).cast("int") for c in PLACE), F.lit(0))
-    each = by_meter.groupingSets([[F.col(c) for c in s] for s in sets], *PLACE, "month", "meter_id").agg(
-        used.alias("used"), F.grouping("month").alias("all_months"), F.sum("reading_rows").alias("reading_rows"), F.sum("total_kwh").alias("total_kwh")
+    none = F.lit(None)
+    groups = [
+        F.struct(
+            F.lit(n).alias("used"), F.lit(int(all_months)).alias("all_months"),
+            *[(F.col(c) if i < n else none.cast("string")).alias(c) for i, c in enumerate(PLACE)],
+            (none.cast("date") if all_months else F.col("month")).alias("month"),
+        )
+        for n in range(len(LEVELS)) for all_months in (True, False)
+    ]
+    counted = by_meter.repartition(tasks, "meter_id").select("meter_id", "reading_rows", "total_kwh", F.explode(F.array(*groups)).alias("in"))
+    each = counted.select("meter_id", "reading_rows", "total_kwh", "in.*").groupBy("meter_id", "used", "all_months", *PLACE, "month").agg(
+        F.sum("reading_rows").alias("reading_rows"), F.sum("total_kwh").alias("total_kwh")
     )
     total = each.groupBy("used", "all_months", *PLACE, "month").agg(
         F.sum("reading_rows").alias("reading_rows"), F.count("*").alias("meters"), F.sum("total_kwh").alias("total_kwh")
