@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltlake.operators.cleanse import dedup_by_key, dedup_exact, impute_nulls, standardize_column_names
-from voltlake.sources.csv import read_csv_inferred, read_csv_typed, spread_unsplittable, write_csv
+from voltlake.sources.csv import has_line_breaks, read_csv_inferred, read_csv_typed, spread_unsplittable, write_csv
 from voltlake.sources.entities import ENTITIES, landed_file
 from voltlake.sources.schemas import ENTITY_SCHEMAS
 from voltlake.sources.tables import load
@@ -29,15 +29,17 @@ def ingest_entity(
     landed_path: str,
     entity: str,
     warehouse: Warehouse,
-    line_breaks: bool = True,
+    line_breaks: bool | None = None,
 ) -> DataFrame:
     """Load landed CSV / CSV.gz file(s) of ``entity`` into bronze, unchanged.
 
     The catalogued schema binds columns by header name, so a renamed or
     reordered header fails the load.  The table is overwritten, so a rerun
-    replaces it.  Without ``line_breaks`` in fields, tasks can share a plain file.
-    Returns the stored table.
+    replaces it.  Without ``line_breaks`` in fields, tasks can share a plain file;
+    unless told, a scan finds out.  Returns the stored table.
     """
+    if line_breaks is None:
+        line_breaks = has_line_breaks(spark, landed_path)
     df = read_csv_typed(spark, landed_path, ENTITY_SCHEMAS[entity], line_breaks)
     warehouse.write(spread_unsplittable(df, landed_path), "bronze", entity, mode="overwrite")
     return warehouse.read("bronze", entity)
