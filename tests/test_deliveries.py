@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from tests.conftest import same_rows, scale_dir
 from voltlake.operators import profile
-from voltlake.plans.deliveries import add_readings, merge_latest
+from voltlake.plans.deliveries import add_readings, merge_latest, readings_not_held
+from voltlake.sources.schemas import METER_READINGS
 from voltlake.sources.tables import load
 from voltlake.sources.warehouse import Warehouse
 
@@ -38,6 +39,22 @@ def test_readings_are_added_once_and_only_their_dates_refreshed(spark):
     assert spark.sql(f"SHOW TABLES IN {wh.database('silver')}").count() == 1
 
 
+def test_delivered_and_held_readings_are_shuffled_once(spark, monkeypatch):
+    # Made-up readings of three dates, one of them null, each reading delivered twice.
+    day, at = [dt.date(2025, 1, 1), dt.date(2025, 2, 1), None], dt.datetime(2025, 2, 3)
+    reading = lambda i: (f"M{i % 9}", "S1", "A", "X", day[i % 3], float(i), 1.0, None, 0.5, None, 20.0, 0, at + dt.timedelta(hours=i))
+    table = lambda ids: spark.createDataFrame([reading(i) for i in ids], METER_READINGS)
+    delivered = table([*range(60), *range(60)])
+    new = readings_not_held(delivered, table(range(40)), shares=3)
+    plan = new._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(reading_date") == 1 and "Join" not in plan
+    assert same_rows(_rows(new), _rows(table(range(40, 60))))
+
+    monkeypatch.setattr("voltlake.plans.deliveries.READINGS_PER_TASK", 10)
+    wh = Warehouse.for_run(spark, "shares")
+    assert [add_readings(wh, r) for r in (table(range(40)), delivered, table(range(5)), table([]))] == [(40, 3), (20, 3), (0, 0), (0, 0)]
+
+
 def test_merge_keeps_the_latest_snapshot_of_every_key(spark):
     day = lambda n: dt.date(2025, 11, n)
     table = lambda *rows: spark.createDataFrame(rows, "meter_id string, reading_date date, protocol string")

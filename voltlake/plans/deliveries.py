@@ -15,6 +15,10 @@ from voltlake.operators.timelines import validity_periods
 from voltlake.sources.warehouse import Warehouse
 
 
+#: Readings of one date that a task compares, and so about how many a silver file gets from one delivery.
+READINGS_PER_TASK = 250_000
+
+
 class Added(NamedTuple):
     """What a delivery brought: rows that were new, and the reading dates they fall on."""
 
@@ -33,18 +37,37 @@ def add_readings(warehouse: Warehouse, delivered: DataFrame) -> Added:
     if not warehouse.exists("silver", "meter_readings"):
         warehouse.write(delivered.where("false"), "silver", "meter_readings", partition_by=["reading_date"])
     on = lambda days: F.col("reading_date").isin(days) | F.col("reading_date").isNull()
-    days = [r.reading_date for r in delivered.select("reading_date").distinct().collect()]
-    held = warehouse.read("silver", "meter_readings").where(on(days)).select(*delivered.columns)
-    with warehouse.staged(delivered.subtract(held)) as new:
+    ends = [f("received_at").cast("string") for f in (F.min, F.max)]
+    dates = delivered.groupBy("reading_date").agg(F.count("*").alias("n"), F.struct(*ends).alias("ends")).collect()
+    held = warehouse.read("silver", "meter_readings").where(on([r.reading_date for r in dates])).select(*delivered.columns)
+    # Equal rows arrived at the same time, so no others need to be compared.
+    at, times = F.col("received_at"), [t for r in dates for t in r.ends if t is not None]
+    instant = lambda text: F.lit(text).cast(delivered.schema["received_at"].dataType)
+    same_time = at.isNull() | at.between(instant(min(times)), instant(max(times))) if times else at.isNull()
+    shares = -(-max((r.n for r in dates), default=1) // READINGS_PER_TASK)
+    with warehouse.staged(readings_not_held(delivered, held.where(same_time), shares, len(dates) * shares)) as new:
         found = {r.reading_date: r["count"] for r in new.groupBy("reading_date").count().collect()}
         if found:
             energy = held.unionByName(new).where(on(list(found))).groupBy("substation_id", "reading_date")
             total = energy.agg(F.sum("active_power_kwh").alias("total_kwh"))
             warehouse.replace_partitions(total, "gold", "daily_meter_energy", ["reading_date"])
-            warehouse.write(new, "silver", "meter_readings", mode="append", partition_by=["reading_date"])
+            warehouse.write(new, "silver", "meter_readings", mode="append", partition_by=["reading_date"], gathered=True)
     return Added(sum(found.values()), len(found))
 
 
+def readings_not_held(delivered: DataFrame, held: DataFrame, shares: int = 1, tasks: int = 1) -> DataFrame:
+    """The distinct rows of ``delivered`` that ``held`` lacks.
+
+    Both are shuffled once, together.  The readings of a date meet in ``shares`` groups, which
+    are dealt to ``tasks`` tasks at least, so the result can be written by date as it lies.
+    """
+    tasks = max(tasks, int(delivered.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    rows = delivered.withColumn("_held", F.lit(False)).unionByName(held.withColumn("_held", F.lit(True)))
+    dealt = rows.withColumn("_share", F.pmod(F.xxhash64("meter_id", "received_at"), F.lit(shares))).repartition(tasks, "reading_date", "_share")
+    compared = dealt.groupBy("_share", *delivered.columns).agg(F.max("_held").alias("_held"))
+    return compared.where(~F.col("_held")).select(*delivered.columns)
+
+
 def merge_latest(warehouse: Warehouse, delivered: DataFrame, entity: str, key: str, order: str, delivery: int) -> DataFrame:
     """Merge a delivery of snapshots into silver ``entity``, the current row of every key.
 
