@@ -92,6 +92,16 @@ def test_daily_energy_matches_batch_and_counts_late(spark, workdir):
     assert closed == [("SUB-1", "2024-01-01", 2, 15.0)]
 
 
+def test_daily_energy_reads_each_file_once(spark, workdir):
+    df = _readings(spark)
+    folder, wh = os.path.join(workdir, "once"), Warehouse.for_run(spark, "oncetest")
+    write_csv(df, folder)
+    query = streams.daily_substation_energy(spark, folder, wh)
+    assert sum(p["numInputRows"] for p in query.recentProgress) == df.count()
+    assert streams.current_daily_energy(spark, wh).count() == 2
+    assert [tuple(r) for r in streams.current_late_counts(spark, wh).collect()] == [(dt.date(2024, 1, 1), 1)]
+
+
 def test_stream_bronze_on_delivered_tables(spark, workdir):
     grid = load(spark, scale_dir("sf0.001"), "grid_readings")
     folder = os.path.join(workdir, "grid")
